@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DC, DEFAULT_AS_OF, RULES, Rules
-from ..functions.dates import reported_week, weeks_before
+from ..functions.dates import reported_week, valid_at, weeks_before
 from ..functions.measures import conform, ratio_or_null, ratio_or_zero
 from ..operators.ranking import row_number_within, top_k_per_group
 from ..operators.sales import item_sales_aggregates, merchandise_items, qualified_sales, scoped_lines
-from ..operators.stock import locations_of_type, stock_rows_at
+from ..operators.stock import locations_of_type
 from ..sources.tables import RetailTables
 
 SUMMARY_SCHEMA = (
@@ -73,14 +73,7 @@ def _reported_items(t: RetailTables, rules: Rules) -> DataFrame:
 
 def item_sales_summary(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Week's revenue, margin, units by channel and selling stores per item with positive net units."""
-    start, end = reported_week(as_of)
-    lines = scoped_lines(t, start, end, 40, rules.scope)
-    summary = (
-        item_sales_aggregates(lines, ["item_id"])
-        .join(_reported_items(t, rules), "item_id", "left_semi")
-        .filter(F.col("qty_sold") > 0)
-    )
-    return conform(summary, SUMMARY_SCHEMA)
+    return conform(_sold_items(t, as_of, rules), SUMMARY_SCHEMA)
 
 
 def weekly_item_sales_history(
@@ -98,64 +91,48 @@ def weekly_item_sales_history(
     return conform(summary, "week_start date, " + SUMMARY_SCHEMA)
 
 
-def _store_stock_rows(t: RetailTables, day: date, rules: Rules) -> DataFrame:
-    """Positive store stock at ``day``, outside the excluded store block; DCs left out."""
-    lo, hi = rules.scope.excluded_store_range
-    return (
-        stock_rows_at(t.stock_interval, day)
-        .filter((F.col("on_hand") > 0) & ~F.col("store_id").between(lo, hi))
-        .join(locations_of_type(t.store_location, DC), "store_id", "left_anti")
+def _sold_items(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """The week's sales summary with the item fields later stages read (one item join)."""
+    start, end = reported_week(as_of)
+    lines = scoped_lines(t, start, end, 40, rules.scope)
+    items = (
+        merchandise_items(t.merch_item, rules.scope)
+        .filter(F.col("prod_dept_id").isin(*rules.selloff.departments))
+        .select("item_id", "title", "buy_vendor_id", "prod_dept_id", "cost")
     )
+    return item_sales_aggregates(lines, ["item_id"]).join(items, "item_id").filter(F.col("qty_sold") > 0)
 
 
-def _stock_items(t: RetailTables, rules: Rules) -> DataFrame:
-    return t.merch_item.filter(
-        ~F.col("prod_dept_id").isin(*rules.selloff.stock_excluded_departments)
-    ).select("item_id", "cost")
-
+def _stock_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Opening, current and main-DC stock figures per item from one scan of the stock history.
 
-def _opening_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    Store figures count positive stock outside the excluded store block and
+    outside DCs; the DC figure counts the main DC where on hand or on order
+    is positive.  ``has_*`` flags tell which figures the item has rows for.
+    """
+    r = rules.selloff
     start, _ = reported_week(as_of)
-    # Cost is one value per item, so sum(on_hand) * cost equals sum(on_hand * cost)
-    # and the item join happens after the stock rows are summed.
-    return (
-        _store_stock_rows(t, start, rules)
-        .groupBy("item_id")
-        .agg(F.sum("on_hand").cast("bigint").alias("opening_units"))
-        .join(_stock_items(t, rules), "item_id")
-        .withColumn("opening_ext_cost", F.col("opening_units") * F.col("cost"))
-    )
-
-
-def _current_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
-    return (
-        _store_stock_rows(t, as_of, rules)
-        .groupBy("item_id")
-        .agg(
-            F.count_distinct("store_id").alias("stores_in_stock"),
-            F.avg(F.col("tg_prc").cast("double")).alias("avg_retail"),
-            F.sum("on_hand").cast("bigint").alias("current_units"),
-        )
-        .join(_stock_items(t, rules), "item_id")
-        .withColumn("current_ext_cost", F.col("current_units") * F.col("cost"))
+    lo, hi = rules.scope.excluded_store_range
+    dcs = locations_of_type(t.store_location, DC).withColumn("_dc", F.lit(True))
+    rows = t.stock_interval.filter(valid_at(start) | valid_at(as_of)).join(dcs, "store_id", "left")
+    store_row = (F.col("on_hand") > 0) & ~F.col("store_id").between(lo, hi) & F.col("_dc").isNull()
+    opening = store_row & valid_at(start)
+    current = store_row & valid_at(as_of)
+    main_dc = (
+        (F.col("store_id") == r.main_dc)
+        & ((F.col("on_hand") > 0) | (F.col("on_order") > 0))
+        & valid_at(as_of)
     )
-
-
-def _dc_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
-    return (
-        stock_rows_at(t.stock_interval, as_of)
-        .filter(
-            (F.col("store_id") == rules.selloff.main_dc)
-            & ((F.col("on_hand") > 0) | (F.col("on_order") > 0))
-        )
-        .groupBy("item_id")
-        .agg(
-            F.sum("on_hand").cast("bigint").alias("dc_on_hand"),
-            F.sum("on_order").cast("bigint").alias("dc_on_order"),
-        )
-        .join(t.merch_item.select("item_id", "cost"), "item_id")
-        .withColumn("dc_on_hand_cost", F.col("dc_on_hand") * F.col("cost"))
-        .withColumn("dc_on_order_cost", F.col("dc_on_order") * F.col("cost"))
+    return rows.groupBy("item_id").agg(
+        F.max(opening).alias("has_opening"),
+        F.sum(F.when(opening, F.col("on_hand"))).cast("bigint").alias("opening_units"),
+        F.max(current).alias("has_current"),
+        F.count_distinct(F.when(current, F.col("store_id"))).alias("stores_in_stock"),
+        F.avg(F.when(current, F.col("tg_prc").cast("double"))).alias("avg_retail"),
+        F.sum(F.when(current, F.col("on_hand"))).cast("bigint").alias("current_units"),
+        F.max(main_dc).alias("has_dc"),
+        F.sum(F.when(main_dc, F.col("on_hand"))).cast("bigint").alias("dc_on_hand"),
+        F.sum(F.when(main_dc, F.col("on_order"))).cast("bigint").alias("dc_on_order"),
     )
 
 
@@ -175,19 +152,32 @@ def _receipts_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
     )
 
 
-def _sold(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
-    return item_sales_summary(t, as_of, rules).select("item_id")
+def _sold_with_stock(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Sold items with their stock figures; store figures only outside excluded departments.
+
+    Cost is one value per item, so ``units * cost`` equals the sum of row
+    values, and stock is valued after it is summed.
+    """
+    stocked = ~F.col("prod_dept_id").isin(*rules.selloff.stock_excluded_departments)
+    df = _sold_items(t, as_of, rules).join(_stock_by_item(t, as_of, rules), "item_id", "left")
+    for flag in ("has_opening", "has_current"):
+        df = df.withColumn(flag, F.coalesce(F.col(flag) & stocked, F.lit(False)))
+    return df.withColumn("has_dc", F.coalesce(F.col("has_dc"), F.lit(False)))
 
 
 def opening_store_inventory(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Store units and extended cost on the week's first day, for items sold that week."""
-    df = _opening_by_item(t, as_of, rules).join(_sold(t, as_of, rules), "item_id", "left_semi")
+    df = _sold_with_stock(t, as_of, rules).filter("has_opening").withColumn(
+        "opening_ext_cost", F.col("opening_units") * F.col("cost")
+    )
     return conform(df, "item_id bigint, opening_units bigint, opening_ext_cost decimal(38,2)")
 
 
 def store_inventory_position(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Current store stock of sold items: stores in stock, mean tag price, units, extended cost."""
-    df = _current_by_item(t, as_of, rules).join(_sold(t, as_of, rules), "item_id", "left_semi")
+    df = _sold_with_stock(t, as_of, rules).filter("has_current").withColumn(
+        "current_ext_cost", F.col("current_units") * F.col("cost")
+    )
     return conform(
         df,
         "item_id bigint, stores_in_stock bigint, avg_retail double, current_units bigint, "
@@ -197,7 +187,12 @@ def store_inventory_position(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules
 
 def dc_inventory_position(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Main-DC on hand and on order of sold items, in units and at cost."""
-    df = _dc_by_item(t, as_of, rules).join(_sold(t, as_of, rules), "item_id", "left_semi")
+    df = (
+        _sold_with_stock(t, as_of, rules)
+        .filter("has_dc")
+        .withColumn("dc_on_hand_cost", F.col("dc_on_hand") * F.col("cost"))
+        .withColumn("dc_on_order_cost", F.col("dc_on_order") * F.col("cost"))
+    )
     return conform(
         df,
         "item_id bigint, dc_on_hand bigint, dc_on_order bigint, dc_on_hand_cost decimal(38,2), "
@@ -207,27 +202,26 @@ def dc_inventory_position(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: R
 
 def weekly_store_receipts(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Units and cost received by stores in the week, for items sold that week."""
-    df = _receipts_by_item(t, as_of, rules).join(_sold(t, as_of, rules), "item_id", "left_semi")
+    df = _receipts_by_item(t, as_of, rules).join(
+        _sold_items(t, as_of, rules).select("item_id"), "item_id", "left_semi"
+    )
     return conform(df, "item_id bigint, receipt_units bigint, receipt_cost decimal(38,2)")
 
 
 def _metrics_wide(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
-    """Summary of every sold item joined to its four stock figures (item-grain left joins)."""
-    summary = item_sales_summary(t, as_of, rules)
+    """Every sold item with its stock and receipt figures and the sell-off measures."""
+    df = _sold_with_stock(t, as_of, rules).join(
+        _receipts_by_item(t, as_of, rules).select("item_id", "receipt_units"), "item_id", "left"
+    )
+    zero = F.lit(0).cast("bigint")
     df = (
-        summary.join(_opening_by_item(t, as_of, rules).select("item_id", "opening_units"), "item_id", "left")
-        .join(
-            _current_by_item(t, as_of, rules).select(
-                "item_id", "stores_in_stock", "avg_retail", "current_units"
-            ),
-            "item_id",
-            "left",
-        )
-        .join(_dc_by_item(t, as_of, rules).select("item_id", "dc_on_hand"), "item_id", "left")
-        .join(_receipts_by_item(t, as_of, rules).select("item_id", "receipt_units"), "item_id", "left")
+        df.withColumn("opening_units", F.when(F.col("has_opening"), F.col("opening_units")).otherwise(zero))
+        .withColumn("current_units", F.when(F.col("has_current"), F.col("current_units")).otherwise(zero))
+        .withColumn("stores_in_stock", F.when(F.col("has_current"), F.col("stores_in_stock")))
+        .withColumn("avg_retail", F.when(F.col("has_current"), F.col("avg_retail")))
+        .withColumn("dc_on_hand", F.when(F.col("has_dc"), F.col("dc_on_hand")).otherwise(zero))
+        .withColumn("receipt_units", F.coalesce(F.col("receipt_units"), zero))
     )
-    for c in ("opening_units", "current_units", "dc_on_hand", "receipt_units"):
-        df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     total = F.col("store_units") + F.col("online_units")
     return (
         df.withColumn("total_units", total)
@@ -257,7 +251,6 @@ def weekly_selloff_outliers(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules:
     df = (
         _metrics_wide(t, as_of, rules)
         .filter((F.col("sell_off_pct") < r.low) | (F.col("sell_off_pct") > r.high))
-        .join(t.merch_item.select("item_id", "title", "buy_vendor_id", "prod_dept_id"), "item_id")
         .join(department_names(t.merch_hierarchy), "prod_dept_id", "left")
     )
     ranked = row_number_within(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DC, DEFAULT_AS_OF, RULES, STORE, Rules
 from ..functions.dates import in_period, trailing_months
 from ..functions.measures import conform, sum_where
-from ..operators.stock import locations_of_type, stock_rows_at
+from ..operators.stock import stock_rows_at
 from ..sources.tables import RetailTables
 
 BUCKETS_SCHEMA = (
@@ -34,12 +34,16 @@ def _vendor_names(t: RetailTables, key: str) -> DataFrame:
     return t.merch_vendor.select(F.col("vendor_id").alias(key), "name")
 
 
-def _stock_by_item(t: RetailTables, as_of: date, loc_type: str, rules: Rules) -> DataFrame:
-    """Units and stored value per item of one location kind, video-game items, at ``as_of``."""
+def _stock_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Units and stored value per item and location kind, video-game items, at ``as_of``.
+
+    One scan serves the store and DC sections alike.
+    """
+    kinds = t.store_location.filter(F.col("loc_type").isin(STORE, DC)).select("store_id", "loc_type")
     return (
         stock_rows_at(t.stock_interval, as_of)
-        .join(locations_of_type(t.store_location, loc_type), "store_id", "left_semi")
-        .groupBy("item_id")
+        .join(kinds, "store_id")
+        .groupBy("item_id", "loc_type")
         .agg(F.sum("on_hand").alias("units"), F.sum("inv_value").alias("inv_value"))
         .join(
             t.merch_item.filter(F.col("grp_dept_id") == rules.scorecard.stock_group).select(
@@ -50,22 +54,30 @@ def _stock_by_item(t: RetailTables, as_of: date, loc_type: str, rules: Rules) ->
     )
 
 
-def stock_buckets(t: RetailTables, loc_type: str, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
-    """Stock value per buying vendor and unit cost in three availability buckets.
+def _bucket_values(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Stock value in the three availability buckets per location kind, buying vendor and cost.
 
     Cost is one value per item, so stock is summed per item first and valued
     once: ``sum(on_hand) * cost`` equals ``sum(on_hand * cost)``.
     """
     avail, rtn = F.col("availability"), F.col("returnable")
     value = F.col("units") * F.col("cost")
-    df = (
-        _stock_by_item(t, as_of, loc_type, rules)
-        .groupBy("buy_vendor_id", "cost")
+    return (
+        _stock_by_item(t, as_of, rules)
+        .groupBy("loc_type", "buy_vendor_id", "cost")
         .agg(
             sum_where(avail.startswith("DELETED") & (rtn == 2), value).alias("del_nonrtn_inv"),
             sum_where(avail.startswith("NOT AVAILABLE") & (rtn == 2), value).alias("nonrtn_notavl_inv"),
             sum_where(avail.startswith("AVAILABLE"), value).alias("curr_avl_inv"),
         )
+    )
+
+
+def stock_buckets(t: RetailTables, loc_type: str, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
+    """Stock value per buying vendor and unit cost in three availability buckets, one location kind."""
+    df = (
+        _bucket_values(t, as_of, rules)
+        .filter(F.col("loc_type") == loc_type)
         .join(_vendor_names(t, "buy_vendor_id"), "buy_vendor_id", "left")
     )
     return conform(df, BUCKETS_SCHEMA)
@@ -111,8 +123,17 @@ def vendor_sales(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RU
 
 
 def _movement(t: RetailTables, doc_type: str, as_of: date, rules: Rules) -> DataFrame:
+    """Trailing-year lines of one document kind, summed per document vendor, ship-to and item.
+
+    Kind and period are literal filters on the scan, so each section reads
+    only its own kind's lines and columns.
+    """
     after, through = _period(as_of, rules)
-    return t.stock_movement.filter((F.col("doc_type") == doc_type) & in_period("doc_date", after, through))
+    return (
+        t.stock_movement.filter((F.col("doc_type") == doc_type) & in_period("doc_date", after, through))
+        .groupBy("vendor_id", "shipto", "item_id")
+        .agg(F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("std_cost")).alias("value"))
+    )
 
 
 def _counted_buy_vendors(t: RetailTables, rules: Rules) -> DataFrame:
@@ -129,7 +150,7 @@ def _receipts_by_vendor_item(t: RetailTables, as_of: date, rules: Rules) -> Data
         _movement(t, "RCV", as_of, rules)
         .filter(F.col("vendor_id").isNotNull())
         .groupBy("vendor_id", "item_id")
-        .agg(F.sum(F.col("qty") * F.col("std_cost")).alias("receipt_value"))
+        .agg(F.sum("value").alias("receipt_value"))
         .join(t.merch_item.select("item_id", "buy_vendor_id", "mfr_id", "grp_dept_id"), "item_id")
         .join(_counted_buy_vendors(t, rules), "buy_vendor_id", "left_semi")
     )
@@ -157,10 +178,7 @@ def vendor_returns(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules =
     df = (
         _movement(t, "RTN", as_of, rules)
         .groupBy(F.col("shipto").alias("vendor_id"))
-        .agg(
-            F.sum("qty").alias("return_units"),
-            F.sum(F.col("qty") * F.col("std_cost")).alias("return_cost"),
-        )
+        .agg(F.sum("qty").alias("return_units"), F.sum("value").alias("return_cost"))
         .join(vendors, "vendor_id")
     )
     return conform(df, "vendor_id bigint, name string, return_units bigint, return_cost decimal(38,2)")
@@ -171,7 +189,7 @@ def vendor_writeoffs(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
     df = (
         _movement(t, "MKD", as_of, rules)
         .groupBy("item_id")
-        .agg(F.sum(F.col("qty") * F.col("std_cost")).alias("writeoff_value"))
+        .agg(F.sum("value").alias("writeoff_value"))
         .join(t.merch_item.select("item_id", "buy_vendor_id"), "item_id")
         .groupBy("buy_vendor_id")
         .agg(F.sum("writeoff_value").alias("writeoff_value"))
@@ -187,8 +205,8 @@ def _listed(col: str, rules: Rules) -> Column:
 def mfr_store_stock(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Store stock at item cost per listed vendor and manufacturer, video-game items."""
     df = (
-        _stock_by_item(t, as_of, STORE, rules)
-        .filter(_listed("buy_vendor_id", rules))
+        _stock_by_item(t, as_of, rules)
+        .filter((F.col("loc_type") == STORE) & _listed("buy_vendor_id", rules))
         .groupBy("buy_vendor_id", "mfr_id")
         .agg(F.sum(F.col("units") * F.col("cost")).alias("store_inv"))
     )
@@ -198,8 +216,8 @@ def mfr_store_stock(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules =
 def mfr_dc_stock(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """DC stock at its stored value per listed vendor and manufacturer, video-game items."""
     df = (
-        _stock_by_item(t, as_of, DC, rules)
-        .filter(_listed("buy_vendor_id", rules))
+        _stock_by_item(t, as_of, rules)
+        .filter((F.col("loc_type") == DC) & _listed("buy_vendor_id", rules))
         .groupBy("buy_vendor_id", "mfr_id")
         .agg(F.sum("inv_value").alias("dc_inv"))
     )
@@ -242,15 +260,17 @@ def vendor_scorecard(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
     """One row per vendor with every section's measures, 0 where a section has no row."""
     from .advertising import vendor_advertising_totals
 
-    def buckets(df: DataFrame, suffix: str) -> DataFrame:
-        return df.select(
-            F.col("buy_vendor_id").alias("vendor_id"),
-            *[F.col(c).alias(f"{c}_{suffix}") for c in ("del_nonrtn_inv", "nonrtn_notavl_inv", "curr_avl_inv")],
-        )
-
+    bucket_cols = ("del_nonrtn_inv", "nonrtn_notavl_inv", "curr_avl_inv")
+    buckets = _bucket_values(t, as_of, rules).select(
+        F.col("buy_vendor_id").alias("vendor_id"),
+        *[
+            F.when(F.col("loc_type") == kind, F.col(c)).alias(f"{c}_{suffix}")
+            for kind, suffix in ((STORE, "st"), (DC, "dc"))
+            for c in bucket_cols
+        ],
+    )
     sections = [
-        buckets(vendor_store_stock_buckets(t, as_of, rules), "st"),
-        buckets(vendor_dc_stock_buckets(t, as_of, rules), "dc"),
+        buckets,
         vendor_sales(t, as_of, rules).select(F.col("buy_vendor_id").alias("vendor_id"), "revenue", "cogs"),
         vendor_receipts(t, as_of, rules).select("vendor_id", "receipt_value"),
         vendor_returns(t, as_of, rules).select("vendor_id", "return_units", "return_cost"),
