@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
 from ..plans import selloff
+from ..sources.staging import stage_result
 from ..sources.tables import RetailTables
 
 
@@ -74,5 +75,5 @@ def weekly_selloff_reports(
 ) -> tuple[str, str]:
     """Writes the top-ten and outlier reports as delimited files under ``out_dir``."""
     t = RetailTables.at(spark, data_dir)
-    outliers = selloff.weekly_selloff_outliers(t, as_of)
+    outliers = stage_result(selloff.weekly_selloff_outliers(t, as_of), "weekly_selloff_outliers")
     return selloff.export_selloff_reports(outliers, selloff.top_ten_of(outliers), out_dir)

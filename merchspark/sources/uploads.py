@@ -35,6 +35,18 @@ def text_file_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame
     return spark.createDataFrame(numbered, "file_name string, line_no int, line string")
 
 
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
+    """Strict load of a delimited file into declared columns: any malformed row fails the job."""
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", header)
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", True)
+        .csv(path)
+    )
+
+
 def check_error_budget(lines: DataFrame, max_errors: int, what: str) -> int:
     """Counts rejected lines (``status`` other than 'ok'); fails once they reach ``max_errors``."""
     bad = lines.filter(F.col("status") != "ok").count()

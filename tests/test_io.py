@@ -18,6 +18,7 @@ from merchspark.sources.uploads import (
     parse_item_ids,
     parse_item_list,
     parse_key_limits,
+    read_delimited,
     text_file_lines,
 )
 
@@ -108,3 +109,14 @@ def test_declared_schemas_read_the_stored_tables(spark, data_root):
     for name, schema in SCHEMAS.items():
         df = spark.read.schema(schema).parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
         assert df.limit(1).count() == 1, name
+
+
+def test_strict_delimited_load_fails_on_a_bad_row(spark, tmp_path):
+    good = tmp_path / "good.csv"
+    good.write_text("1,60\n2,120\n")
+    rows = read_delimited(spark, str(good), "prod_code smallint, num_days smallint").collect()
+    assert [(r.prod_code, r.num_days) for r in rows] == [(1, 60), (2, 120)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("1,60\n7,abc\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, str(bad), "prod_code smallint, num_days smallint").collect()
