@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, RULES, Rules
 from ..functions.measures import conform
-from ..operators.changes import subtract_keys
+from ..operators.changes import delete_where_in, insert_rows, subtract_keys, update_where_in
 from ..operators.stock import stock_rows_at
 from ..sources.tables import RetailTables
 from ..sources.uploads import load_item_ids
@@ -102,16 +102,18 @@ def no_reorder_upkeep(
 ) -> DataFrame:
     """Next state of the period table: extensions applied, new periods added.
 
-    With ``release`` the periods of items now stocked at the main DC are
-    dropped as well.
+    Candidate items' periods ending before the horizon move out to it (an
+    update keyed by item), new periods are appended, and with ``release``
+    the periods of items now stocked at the main DC are deleted.
     """
     h = F.lit(horizon(as_of, rules))
-    marks = no_reorder_candidates(t, as_of, rules).withColumn("_candidate", F.lit(True))
-    periods = t.no_reorder_period.join(marks, "item_id", "left")
-    extend = F.col("_candidate").isNotNull() & (F.col("edate") < h)
-    updated = periods.select(
-        "item_id", "sdate", F.when(extend, h).otherwise(F.col("edate")).alias("edate"), "no_reord_id"
+    periods = t.no_reorder_period.select("item_id", "sdate", "edate", "no_reord_id")
+    state = update_where_in(
+        periods,
+        no_reorder_candidates(t, as_of, rules),
+        ["item_id"],
+        {"edate": F.when(F.col("edate") < h, h).otherwise(F.col("edate"))},
     )
     if release:
-        updated = updated.join(released_items(t, as_of, rules), "item_id", "left_anti")
-    return conform(updated.unionByName(no_reorder_inserts(t, as_of, rules)), PERIOD_SCHEMA)
+        state = delete_where_in(state, released_items(t, as_of, rules), ["item_id"])
+    return conform(insert_rows(state, no_reorder_inserts(t, as_of, rules)), PERIOD_SCHEMA)
