@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The plain-SQL statement of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

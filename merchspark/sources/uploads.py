@@ -9,12 +9,17 @@ line silently.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import as_integer, field, strip_line
 
 
+log = logging.getLogger(__name__)
+
+
 class UploadRejected(ValueError):
     """Raised when an upload has as many bad lines as its error budget allows."""
 
@@ -50,6 +55,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
 def check_error_budget(lines: DataFrame, max_errors: int, what: str) -> int:
     """Counts rejected lines (``status`` other than 'ok'); fails once they reach ``max_errors``."""
     bad = lines.filter(F.col("status") != "ok").count()
+    log.info("%s: %d rejected lines (error budget %d)", what, bad, max_errors)
     if bad >= max_errors:
         raise UploadRejected(f"{what}: {bad} rejected lines reach the error budget of {max_errors}")
     return bad

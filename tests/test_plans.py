@@ -53,3 +53,21 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(vendors.vendor_sales(spark, os.path.join(data_root, "sf0.01")))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line and "net_sales_amt" in line]
     assert schemas and "load_ts" not in schemas[0] and "resv_pickup_no" not in schemas[0]
+
+
+def test_date_filters_prune_a_partitioned_sales_table(spark, data_root, tmp_path):
+    from merchspark.plans import selloff as plan
+    from merchspark.sources.schemas import SCHEMAS
+    from merchspark.sources.tables import RetailTables
+
+    src = os.path.join(data_root, "sf0.01")
+    flat = RetailTables.at(spark, src)
+    flat.pos_line.write.partitionBy("bus_date").parquet(str(tmp_path / "pos_line"))
+    partitioned = spark.read.schema(SCHEMAS["pos_line"]).parquet(str(tmp_path / "pos_line"))
+    names = ["merch_item", "store_location", "merch_hierarchy", "stock_interval", "stock_movement"]
+    t = RetailTables.from_frames(spark, pos_line=partitioned, **{n: flat.table(n) for n in names})
+    df = plan.weekly_selloff_outliers(t)
+    text = plan_text(df)
+    pruned = [line for line in text.splitlines() if "PartitionFilters" in line and "bus_date" in line]
+    assert pruned and "2016-05-29" in pruned[0]
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plan.weekly_selloff_outliers(flat).collect()))
