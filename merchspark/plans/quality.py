@@ -96,12 +96,13 @@ def late_line_restatement(t: RetailTables) -> DataFrame:
 
 
 def item_store_reach_approx(
-    t: RetailTables, as_of: date = DEFAULT_AS_OF, relative_error: float = 0.01, rules: Rules = RULES
+    t: RetailTables, as_of: date = DEFAULT_AS_OF, relative_error: float = 0.02, rules: Rules = RULES
 ) -> DataFrame:
     """Approximate distinct selling stores per item over the trailing year (HyperLogLog++).
 
     The sketch is merged map-side, so even an item sold everywhere costs one
-    small sketch per task.
+    fixed-size sketch per task (about 3 KB at a 2% relative error, whose
+    estimates stay within 5% of the exact count for well over 95% of items).
     """
     after, through = trailing_months(as_of, 12)
     df = (

@@ -32,11 +32,12 @@ def file_lines(upload_line: DataFrame, file_name: str) -> DataFrame:
 def text_file_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
     """Reads a text file as ``(file_name, line_no, line)`` with 1-based line numbers.
 
-    Line numbers come from ``zipWithIndex``, which numbers lines in file
-    order across partitions without moving them to one task.
+    The file is read through Hadoop text splits, which keep file order, and
+    ``zipWithIndex`` numbers lines across partitions without moving them to
+    one task.
     """
-    lines = spark.read.text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda r: (file_name, r[1] + 1, r[0][0]))
+    lines = spark.sparkContext.textFile(path)
+    numbered = lines.zipWithIndex().map(lambda r: (file_name, r[1] + 1, r[0]))
     return spark.createDataFrame(numbered, "file_name string, line_no int, line string")
 
 
