@@ -1,8 +1,8 @@
 """Data-quality reviews of the sales and stock facts.
 
 Each review is one aggregation.  Where a fact meets a dimension, the fact
-is first counted down to the dimension's key (per day), so the join runs
-on counts rather than on lines.
+is first counted down to the dimension's key per day, so the join runs on
+counts rather than on lines.
 """
 
 from __future__ import annotations
@@ -60,19 +60,28 @@ def stock_interval_conflicts(t: RetailTables) -> DataFrame:
 
 
 def dangling_till_lines(t: RetailTables) -> DataFrame:
-    """Per business date, lines whose item or store is not in the master tables."""
-    counts = t.pos_line.groupBy("bus_date", "item_id", "store_id").agg(F.count(F.lit(1)).alias("n"))
-    items = t.merch_item.select("item_id", F.lit(True).alias("_item"))
-    stores = t.store_location.select("store_id", F.lit(True).alias("_store"))
-    df = (
-        counts.join(items, "item_id", "left")
-        .join(stores, "store_id", "left")
-        .groupBy("bus_date")
-        .agg(
-            F.sum(F.when(F.col("_item").isNull(), F.col("n")).otherwise(0)).alias("unknown_item_lines"),
-            F.sum(F.when(F.col("_store").isNull(), F.col("n")).otherwise(0)).alias("unknown_store_lines"),
+    """Per business date, lines whose item or store is not in the master tables.
+
+    Lines are counted per (date, item) and per (date, store), each count
+    table is anti-joined to its master, and the two are combined by date.
+    A line with both keys unknown counts in both columns.
+    """
+    def unknown(key: str, master: DataFrame, name: str) -> DataFrame:
+        return (
+            t.pos_line.groupBy("bus_date", key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(master.select(key), key, "left_anti")
+            .groupBy("bus_date")
+            .agg(F.sum("n").alias(name))
         )
-        .filter((F.col("unknown_item_lines") > 0) | (F.col("unknown_store_lines") > 0))
+
+    df = unknown("item_id", t.merch_item, "unknown_item_lines").join(
+        unknown("store_id", t.store_location, "unknown_store_lines"), "bus_date", "full"
+    )
+    df = df.select(
+        "bus_date",
+        F.coalesce("unknown_item_lines", F.lit(0)).alias("unknown_item_lines"),
+        F.coalesce("unknown_store_lines", F.lit(0)).alias("unknown_store_lines"),
     )
     return conform(df, "bus_date date, unknown_item_lines bigint, unknown_store_lines bigint")
 
