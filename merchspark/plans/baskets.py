@@ -56,18 +56,28 @@ def basket_value(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RU
     """Yesterday's baskets with label, reservation flag, line count, revenue and margin."""
     day = as_of - timedelta(days=1)
     b = rules.baskets
-    lines = scoped_lines(t, day, day, b.channel_group, rules.scope, b.excluded_stores).join(
-        _labelled_items(t, day, rules), "item_id"
-    )
-    df = (
-        lines.groupBy("pos_trans_id", "store_id")
+    # Lines are first summed per basket and item, so the item join sees one
+    # row per item of a basket rather than every till line.
+    basket_items = (
+        scoped_lines(t, day, day, b.channel_group, rules.scope, b.excluded_stores)
+        .groupBy("pos_trans_id", "store_id", "item_id")
         .agg(
-            F.min("label_rank").alias("label_rank"),
             F.max(F.col("resv_pickup_no").isNotNull()).alias("reserved"),
             F.count(F.lit(1)).alias("lines"),
             F.sum(line_revenue()).alias("revenue"),
             F.sum(line_margin()).alias("margin_dlr"),
         )
+        .join(_labelled_items(t, day, rules), "item_id")
+    )
+    df = (
+        basket_items.groupBy("pos_trans_id", "store_id")
+        .agg(
+            F.min("label_rank").alias("label_rank"),
+            F.max("reserved").alias("reserved"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("margin_dlr").alias("margin_dlr"),
+        )
         .withColumn("title_type", _label_name("label_rank", rules))
         .withColumn(
             "reservation_flag",

@@ -71,3 +71,12 @@ def test_date_filters_prune_a_partitioned_sales_table(spark, data_root, tmp_path
     pruned = [line for line in text.splitlines() if "PartitionFilters" in line and "bus_date" in line]
     assert pruned and "2016-05-29" in pruned[0]
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plan.weekly_selloff_outliers(flat).collect()))
+
+
+def test_stock_date_test_reaches_the_scan(spark, data_root):
+    from merchspark.jobs import stock
+
+    text = plan_text(stock.stock_position_at_date(spark, os.path.join(data_root, "sf0.01")))
+    scan = [line for line in text.splitlines() if "PushedFilters" in line and "inv_start_date" in line]
+    assert scan and "LessThanOrEqual(inv_start_date,2016-06-07)" in scan[0]
+    assert "GreaterThanOrEqual(inv_end_date,2016-06-07)" in scan[0]
