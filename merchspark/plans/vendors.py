@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..config import DC, DEFAULT_AS_OF, RULES, STORE, Rules
 from ..functions.dates import in_period, trailing_months
-from ..functions.measures import conform, sum_where
+from ..functions.measures import conform, schema_fields, sum_where
 from ..operators.stock import stock_rows_at
 from ..sources.tables import RetailTables
+from .advertising import vendor_advertising_totals
 
 BUCKETS_SCHEMA = (
     "buy_vendor_id bigint, name string, cost decimal(18,2), del_nonrtn_inv decimal(38,2), "
@@ -258,8 +259,6 @@ SCORECARD_SCHEMA = (
 
 def vendor_scorecard(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """One row per vendor with every section's measures, 0 where a section has no row."""
-    from .advertising import vendor_advertising_totals
-
     bucket_cols = ("del_nonrtn_inv", "nonrtn_notavl_inv", "curr_avl_inv")
     buckets = _bucket_values(t, as_of, rules).select(
         F.col("buy_vendor_id").alias("vendor_id"),
@@ -277,7 +276,7 @@ def vendor_scorecard(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
         vendor_advertising_totals(t, as_of, rules).select("vendor_id", "ad_funds"),
         vendor_writeoffs(t, as_of, rules).select(F.col("buy_vendor_id").alias("vendor_id"), "writeoff_value"),
     ]
-    measures = [n for n, _ in _fields(SCORECARD_SCHEMA)[2:]]
+    measures = [n for n, _ in schema_fields(SCORECARD_SCHEMA)[2:]]
     union = sections[0]
     for s in sections[1:]:
         union = union.unionByName(s, allowMissingColumns=True)
@@ -287,9 +286,3 @@ def vendor_scorecard(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
         .join(_vendor_names(t, "vendor_id"), "vendor_id", "left")
     )
     return conform(df, SCORECARD_SCHEMA)
-
-
-def _fields(schema: str) -> list[tuple[str, str]]:
-    from ..functions.measures import schema_fields
-
-    return schema_fields(schema)
