@@ -77,3 +77,10 @@ def weekly_selloff_reports(
     t = RetailTables.at(spark, data_dir)
     outliers = stage_result(selloff.weekly_selloff_outliers(t, as_of), "weekly_selloff_outliers")
     return selloff.export_selloff_reports(outliers, selloff.top_ten_of(outliers), out_dir)
+
+
+def store_department_sell_through(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Last full week's in-store sell-through per store and department."""
+    return selloff.store_department_sell_through(RetailTables.at(spark, data_dir), as_of)

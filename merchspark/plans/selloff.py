@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DC, DEFAULT_AS_OF, RULES, Rules
+from ..config import DC, DEFAULT_AS_OF, RULES, STORE, Rules
 from ..functions.dates import reported_week, valid_at, weeks_before
-from ..functions.measures import conform, ratio_or_null, ratio_or_zero
+from ..functions.measures import conform, ratio_if_positive, ratio_or_null, ratio_or_zero
 from ..operators.ranking import row_number_within, top_k_per_group
 from ..operators.sales import item_sales_aggregates, merchandise_items, qualified_sales, scoped_lines
-from ..operators.stock import locations_of_type
+from ..operators.stock import locations_of_type, stock_rows_at
 from ..sources.tables import RetailTables
 
 SUMMARY_SCHEMA = (
@@ -46,6 +46,10 @@ OUTLIERS_SCHEMA = (
     "opening_units bigint, receipt_units bigint, current_units bigint, stores_in_stock bigint, "
     "avg_retail double, dc_on_hand bigint, wos double, sell_off_pct double, sales_rank int"
 )
+SELL_THROUGH_SCHEMA = (
+    "store_id bigint, prod_dept_id int, week_start date, units_sold bigint, opening_units bigint, "
+    "receipt_units bigint, sell_through double"
+)
 TOP_TEN_SCHEMA = (
     "item_id bigint, title string, prod_dept_descr string, revenue decimal(28,2), "
     "sell_off_pct double, wos double, sales_rank int, top_rank int"
@@ -275,6 +279,65 @@ def top_ten_of(outliers: DataFrame, rules: Rules = RULES) -> DataFrame:
     return conform(top, TOP_TEN_SCHEMA)
 
 
+def store_department_sell_through(
+    t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES
+) -> DataFrame:
+    """Weekly in-store units sold against opening stock plus receipts, per store and department.
+
+    For the reported week, ``sell_through = units_sold / (opening_units +
+    receipt_units)``, NULL unless that sum is positive.  Units are in-store
+    (marketplace 3), non-overring till lines; opening stock is positive on
+    hand on the week's first day; receipts are the week's receiving lines.
+    Rows are summed as stored.
+
+    The three facts are projected to one shape and unioned, so a single
+    aggregation (partially combined map-side) brings them to store-item
+    grain; the item master is joined at that grain and a second, small
+    aggregation rolls items up to departments.
+    """
+    start, end = reported_week(as_of)
+    zero = F.lit(0).cast("bigint")
+
+    def shaped(df: DataFrame, sold: Column, opening: Column, received: Column) -> DataFrame:
+        return df.select(
+            "store_id",
+            "item_id",
+            sold.cast("bigint").alias("units_sold"),
+            opening.cast("bigint").alias("opening_units"),
+            received.cast("bigint").alias("receipt_units"),
+        )
+
+    sold = t.pos_line.filter(
+        (F.col("is_ovrng") == "N")
+        & (F.col("mkt_plc_id") == 3)
+        & F.col("bus_date").between(F.lit(start), F.lit(end))
+    )
+    opening = stock_rows_at(t.stock_interval, start).filter(F.col("on_hand") > 0)
+    received = t.stock_movement.filter(
+        (F.col("doc_type") == "RCV") & F.col("doc_date").between(F.lit(start), F.lit(end))
+    )
+    facts = (
+        shaped(sold, F.col("qty_sold"), zero, zero)
+        .unionByName(shaped(opening, zero, F.col("on_hand"), zero))
+        .unionByName(shaped(received, zero, zero, F.col("qty")))
+        .join(locations_of_type(t.store_location, STORE), "store_id", "left_semi")
+    )
+    measures = ["units_sold", "opening_units", "receipt_units"]
+    per_item = facts.groupBy("store_id", "item_id").agg(*[F.sum(m).alias(m) for m in measures])
+    items = merchandise_items(t.merch_item, rules.scope).select("item_id", "prod_dept_id")
+    df = (
+        per_item.join(items, "item_id")
+        .groupBy("store_id", "prod_dept_id")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+        .withColumn("week_start", F.lit(start))
+        .withColumn(
+            "sell_through",
+            ratio_if_positive("units_sold", F.col("opening_units") + F.col("receipt_units")),
+        )
+    )
+    return conform(df, SELL_THROUGH_SCHEMA)
+
+
 def export_selloff_reports(outliers: DataFrame, top_ten: DataFrame, folder: str) -> tuple[str, str]:
     """Writes the top ten and the full outlier list, each sorted by department and rank."""
     from ..sources.sinks import export_delimited
