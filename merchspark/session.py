@@ -55,6 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the cluster, or None when none is configured."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
+        CHECKPOINT_DIR_KEY, None
+    )
+    return root.rstrip("/") if root else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Keeps a configured checkpoint folder; sets ``fallback`` only where none is set."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(

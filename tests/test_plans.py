@@ -66,10 +66,10 @@ def test_date_filters_prune_a_partitioned_sales_table(spark, data_root, tmp_path
     partitioned = spark.read.schema(SCHEMAS["pos_line"]).parquet(str(tmp_path / "pos_line"))
     names = ["merch_item", "store_location", "merch_hierarchy", "stock_interval", "stock_movement"]
     t = RetailTables.from_frames(spark, pos_line=partitioned, **{n: flat.table(n) for n in names})
-    df = plan.weekly_selloff_outliers(t)
-    text = plan_text(df)
+    text = plan_text(plan.weekly_selloff_metrics(t))
     pruned = [line for line in text.splitlines() if "PartitionFilters" in line and "bus_date" in line]
     assert pruned and "2016-05-29" in pruned[0]
+    df = plan.weekly_selloff_outliers(t)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plan.weekly_selloff_outliers(flat).collect()))
 
 

@@ -7,8 +7,10 @@ from datetime import date, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from merchspark.operators.changes import merge_update
+from merchspark.operators.ranking import row_number_within
 from merchspark.plans.quality import stock_interval_conflicts
 from merchspark.sources.uploads import parse_change_requests
 
@@ -95,3 +97,26 @@ def test_merge_keeps_rows_lets_source_nulls_win_and_is_idempotent(spark, target,
     expected.update({k: s for k, s in source if k in expected})
     assert got == expected and once.count() == len(target)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+ranked_row = st.tuples(
+    st.sampled_from(["hot", "hot", "hot", "cold", None]),
+    st.one_of(st.none(), st.integers(-3, 3)),
+)
+
+
+@SETTINGS
+@given(st.lists(ranked_row, min_size=1, max_size=60))
+def test_row_numbers_within_groups_agree_with_sorting(spark, raw):
+    rows = [(g, v, i) for i, (g, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "grp string, v int, id long").repartition(3)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = {r["id"]: r["rn"] for r in row_number_within(df, ["grp"], order, "rn").collect()}
+    expected = {}
+    for g in {g for g, _, _ in rows}:
+        members = sorted(
+            (r for r in rows if r[0] == g),
+            key=lambda r: (r[1] is None, -(r[1] or 0), r[2]),
+        )
+        expected.update({r[2]: n for n, r in enumerate(members, start=1)})
+    assert got == expected
