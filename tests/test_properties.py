@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -112,6 +113,8 @@ def test_row_numbers_within_groups_agree_with_sorting(spark, raw):
     df = spark.createDataFrame(rows, "grp string, v int, id long").repartition(3)
     order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
     got = {r["id"]: r["rn"] for r in row_number_within(df, ["grp"], order, "rn").collect()}
+    with patch("merchspark.operators.ranking.shared_folder", return_value=None):
+        plain = {r["id"]: r["rn"] for r in row_number_within(df, ["grp"], order, "rn").collect()}
     expected = {}
     for g in {g for g, _, _ in rows}:
         members = sorted(
@@ -119,4 +122,4 @@ def test_row_numbers_within_groups_agree_with_sorting(spark, raw):
             key=lambda r: (r[1] is None, -(r[1] or 0), r[2]),
         )
         expected.update({r[2]: n for n, r in enumerate(members, start=1)})
-    assert got == expected
+    assert got == expected and plain == expected
