@@ -78,7 +78,10 @@ def store_item_weeks_of_supply(t: RetailTables, as_of: date = DEFAULT_AS_OF, rul
         .withColumn("wos", ratio_if_positive("st_inv", "avg_wk_pos"))
         .withColumn(
             "title_wos",
-            ratio_if_positive(F.sum("st_inv").over(by_item), F.sum("avg_wk_pos").over(by_item)),
+            ratio_if_positive(
+                F.sum("st_inv").over(by_item),
+                F.sum("wk4_pos").over(by_item).cast("double") / rules.replenishment.weeks,
+            ),
         )
         .join(
             t.merch_item.select("item_id", "upc", "ean", "prod_code", "artist_lname", "title"),

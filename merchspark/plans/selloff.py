@@ -127,12 +127,14 @@ def _stock_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
         & ((F.col("on_hand") > 0) | (F.col("on_order") > 0))
         & valid_at(as_of)
     )
+    # Mean tag price from the exact decimal sum, so it does not depend on the order rows are added in.
+    current_price = F.when(current, F.col("tg_prc"))
     return rows.groupBy("item_id").agg(
         F.max(opening).alias("has_opening"),
         F.sum(F.when(opening, F.col("on_hand"))).cast("bigint").alias("opening_units"),
         F.max(current).alias("has_current"),
         F.count_distinct(F.when(current, F.col("store_id"))).alias("stores_in_stock"),
-        F.avg(F.when(current, F.col("tg_prc").cast("double"))).alias("avg_retail"),
+        F.try_divide(F.sum(current_price).cast("double"), F.count(current_price)).alias("avg_retail"),
         F.sum(F.when(current, F.col("on_hand"))).cast("bigint").alias("current_units"),
         F.max(main_dc).alias("has_dc"),
         F.sum(F.when(main_dc, F.col("on_hand"))).cast("bigint").alias("dc_on_hand"),

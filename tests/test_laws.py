@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from merchspark.config import DEFAULT_AS_OF
 from merchspark.functions.measures import line_revenue
 from merchspark.operators.sales import scoped_lines
-from merchspark.plans import baskets, pricing, purchase_orders, reorder
+from merchspark.plans import baskets, pricing, purchase_orders, reorder, selloff
 from merchspark.plans.quality import item_store_reach_approx
 from merchspark.sources.tables import RetailTables
 from merchspark.functions.dates import in_period, trailing_months
@@ -105,13 +105,18 @@ def test_approximate_reach_is_within_five_percent_for_most_items(t):
     assert min(r["stores_approx"] for r in both) >= 1
 
 
-def test_results_do_not_depend_on_shuffle_partitions(spark, t):
+@pytest.mark.parametrize(
+    "job",
+    [purchase_orders.outstanding_po_report, selloff.weekly_selloff_outliers, selloff.weekly_selloff_top_ten],
+    ids=lambda j: j.__name__,
+)
+def test_results_do_not_depend_on_shuffle_partitions(spark, t, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = _bag(purchase_orders.outstanding_po_report(t))
+        one = _bag(job(t))
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = _bag(purchase_orders.outstanding_po_report(t))
+        many = _bag(job(t))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and one
