@@ -123,10 +123,17 @@ def store_item_weeks_of_supply_as_written(
     Kept so its numbers can be reproduced next to the corrected report.
     """
     pairs = _pairs(t, as_of, rules)
+    # The item figure adds floating-point ratios; adding them in store order
+    # keeps the sum the same however the pairs are partitioned.
+    stores_in_order = (
+        Window.partitionBy("item_id")
+        .orderBy("store_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     df = (
         pairs.withColumn("avg_wk_pos", F.col("wk4_pos").cast("double") / 2)
         .withColumn("wos", F.col("wk4_pos").cast("double") / F.col("st_inv").cast("double"))
-        .withColumn("title_wos", 2 * F.sum("wos").over(Window.partitionBy("item_id")))
+        .withColumn("title_wos", 2 * F.sum("wos").over(stores_in_order))
         .filter(F.col("wos") < rules.replenishment.below)
         .withColumn("_copy", F.explode(F.array(F.lit(1), F.lit(2))))
     )

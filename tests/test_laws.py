@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from merchspark.config import DEFAULT_AS_OF
 from merchspark.functions.measures import line_revenue
 from merchspark.operators.sales import scoped_lines
-from merchspark.plans import baskets, pricing, purchase_orders, reorder, selloff
+from merchspark.plans import baskets, pricing, purchase_orders, reorder, replenishment, selloff
 from merchspark.plans.quality import item_store_reach_approx
 from merchspark.sources.tables import RetailTables
 from merchspark.functions.dates import in_period, trailing_months
@@ -107,7 +107,12 @@ def test_approximate_reach_is_within_five_percent_for_most_items(t):
 
 @pytest.mark.parametrize(
     "job",
-    [purchase_orders.outstanding_po_report, selloff.weekly_selloff_outliers, selloff.weekly_selloff_top_ten],
+    [
+        purchase_orders.outstanding_po_report,
+        selloff.weekly_selloff_outliers,
+        selloff.weekly_selloff_top_ten,
+        replenishment.store_item_weeks_of_supply_as_written,
+    ],
     ids=lambda j: j.__name__,
 )
 def test_results_do_not_depend_on_shuffle_partitions(spark, t, job):
