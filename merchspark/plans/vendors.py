@@ -168,14 +168,19 @@ def vendor_receipts(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules =
     return conform(df, "vendor_id bigint, name string, receipt_value decimal(38,2)")
 
 
-def vendor_returns(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
-    """Trailing-year units and cost returned to active outside vendors."""
+def _return_vendors(t: RetailTables, rules: Rules) -> DataFrame:
+    """Active outside vendors other than the company's own, with their names."""
     s = rules.scorecard
-    vendors = t.merch_vendor.filter(
+    return t.merch_vendor.filter(
         (F.col("vend_type_id") == s.outside_vendor_type)
         & F.col("inactv_date").isNull()
         & ~F.col("name").contains(s.own_name)
     ).select(F.col("vendor_id"), "name")
+
+
+def vendor_returns(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
+    """Trailing-year units and cost returned to active outside vendors."""
+    vendors = _return_vendors(t, rules)
     df = (
         _movement(t, "RTN", as_of, rules)
         .groupBy(F.col("shipto").alias("vendor_id"))
@@ -247,6 +252,87 @@ def mfr_receipts(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RU
     return conform(df, "vendor_id bigint, mfr_id int, receipt_value decimal(38,2)")
 
 
+def _movement_measures(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Receipt, return and write-off measures of the scorecard from one pass over the document lines.
+
+    The trailing year's receipt, return and markdown lines are read once and
+    summed per (document vendor, ship-to, item) with one conditional sum per
+    kind.  Each summed row then yields one row per kind it holds, keyed as
+    that section keys it: receipts by document vendor (items of counted buying
+    vendors), returns by the ship-to vendor (active outside vendors),
+    write-offs by the item's buying vendor.  Left joins with match flags keep
+    exactly the rows, and the repeats, that each section's own inner or semi
+    join keeps, so the sums equal vendor_receipts, vendor_returns and
+    vendor_writeoffs.
+    """
+    after, through = _period(as_of, rules)
+    kind = F.col("doc_type")
+    value = F.col("qty") * F.col("std_cost")
+    summed = (
+        t.stock_movement.filter(kind.isin("RCV", "RTN", "MKD") & in_period("doc_date", after, through))
+        .groupBy("vendor_id", "shipto", "item_id")
+        .agg(
+            F.max(kind == "RCV").alias("_rcv"),
+            F.sum(F.when(kind == "RCV", value)).alias("_rcv_value"),
+            F.max(kind == "RTN").alias("_rtn"),
+            F.sum(F.when(kind == "RTN", F.col("qty"))).alias("_rtn_units"),
+            F.sum(F.when(kind == "RTN", value)).alias("_rtn_cost"),
+            F.max(kind == "MKD").alias("_mkd"),
+            F.sum(F.when(kind == "MKD", value)).alias("_mkd_value"),
+        )
+    )
+    none_id, none_units = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+    none_money = F.lit(None).cast("decimal(38,2)")
+
+    def section(name, keep, key, item, to, receipt, units, cost, writeoff):
+        return F.struct(
+            F.lit(name).alias("_section"),
+            keep.alias("_keep"),
+            key.alias("_key"),
+            item.alias("_item_id"),
+            to.alias("_to"),
+            receipt.cast("decimal(38,2)").alias("receipt_value"),
+            units.cast("bigint").alias("return_units"),
+            cost.cast("decimal(38,2)").alias("return_cost"),
+            writeoff.cast("decimal(38,2)").alias("writeoff_value"),
+        )
+
+    rows = summed.select(
+        F.inline(
+            F.array(
+                section("RCV", F.col("_rcv") & F.col("vendor_id").isNotNull(), F.col("vendor_id"),
+                        F.col("item_id"), none_id, F.col("_rcv_value"), none_units, none_money, none_money),
+                section("RTN", F.col("_rtn"), F.col("shipto"), none_id, F.col("shipto"),
+                        none_money, F.col("_rtn_units"), F.col("_rtn_cost"), none_money),
+                section("MKD", F.col("_mkd"), none_id, F.col("item_id"), none_id,
+                        none_money, none_units, none_money, F.col("_mkd_value")),
+            )
+        )
+    ).filter("_keep")
+    items = t.merch_item.select(F.col("item_id").alias("_item_id"), "buy_vendor_id", F.lit(True).alias("_item"))
+    counted = _counted_buy_vendors(t, rules).distinct().withColumn("_counted", F.lit(True))
+    returnable = _return_vendors(t, rules).select(F.col("vendor_id").alias("_to"), F.lit(True).alias("_returnable"))
+    section_name = F.col("_section")
+    kept = (
+        ((section_name == "RCV") & F.col("_item") & F.col("_counted"))
+        | ((section_name == "RTN") & F.col("_returnable"))
+        | ((section_name == "MKD") & F.col("_item"))
+    )
+    return (
+        rows.join(items, "_item_id", "left")
+        .join(counted, "buy_vendor_id", "left")
+        .join(returnable, "_to", "left")
+        .filter(F.coalesce(kept, F.lit(False)))
+        .select(
+            F.when(section_name == "MKD", F.col("buy_vendor_id")).otherwise(F.col("_key")).alias("vendor_id"),
+            "receipt_value",
+            "return_units",
+            "return_cost",
+            "writeoff_value",
+        )
+    )
+
+
 SCORECARD_SCHEMA = (
     "vendor_id bigint, name string, del_nonrtn_inv_st decimal(38,2), "
     "nonrtn_notavl_inv_st decimal(38,2), curr_avl_inv_st decimal(38,2), "
@@ -271,10 +357,8 @@ def vendor_scorecard(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
     sections = [
         buckets,
         vendor_sales(t, as_of, rules).select(F.col("buy_vendor_id").alias("vendor_id"), "revenue", "cogs"),
-        vendor_receipts(t, as_of, rules).select("vendor_id", "receipt_value"),
-        vendor_returns(t, as_of, rules).select("vendor_id", "return_units", "return_cost"),
+        _movement_measures(t, as_of, rules),
         vendor_advertising_totals(t, as_of, rules).select("vendor_id", "ad_funds"),
-        vendor_writeoffs(t, as_of, rules).select(F.col("buy_vendor_id").alias("vendor_id"), "writeoff_value"),
     ]
     measures = [n for n, _ in schema_fields(SCORECARD_SCHEMA)[2:]]
     union = sections[0]

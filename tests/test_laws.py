@@ -130,3 +130,27 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, t, job):
 def test_sums_keep_two_decimals(t):
     row = baskets.basket_value_summary(t).first()
     assert isinstance(row["revenue"], Decimal) and row["revenue"].as_tuple().exponent == -2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scorecard_movement_pass_equals_its_sections(spark, data_root, folder):
+    from merchspark.config import RULES
+    from merchspark.plans import vendors
+
+    tt = RetailTables.at(spark, os.path.join(data_root, folder))
+    measures = ["receipt_value", "return_units", "return_cost", "writeoff_value"]
+
+    def per_vendor(df):
+        return _bag(df.groupBy("vendor_id").agg(*[F.sum(m).alias(m) for m in measures]))
+
+    sections = (
+        vendors.vendor_receipts(tt).select("vendor_id", "receipt_value")
+        .unionByName(vendors.vendor_returns(tt).select("vendor_id", "return_units", "return_cost"), allowMissingColumns=True)
+        .unionByName(
+            vendors.vendor_writeoffs(tt).select(F.col("buy_vendor_id").alias("vendor_id"), "writeoff_value"),
+            allowMissingColumns=True,
+        )
+    )
+    one_pass = vendors._movement_measures(tt, DEFAULT_AS_OF, RULES)
+    expected = per_vendor(sections)
+    assert per_vendor(one_pass) == expected and (expected or folder == "odd")
