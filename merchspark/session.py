@@ -7,8 +7,10 @@ never assumed.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -43,38 +45,52 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the cluster, or None when none is configured."""
+    root = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster; raises when none is configured."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    root = shared_folder(spark)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; jobs that keep state need a shared folder"
         )
-    return root.rstrip("/")
-
-
-def shared_folder(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the cluster, or None when none is configured."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
-    return root.rstrip("/") if root else None
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Keeps a configured checkpoint folder; sets ``fallback`` only where none is set."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
-    if not root:
-        root = fallback
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """Keeps a configured checkpoint folder; sets ``fallback`` only where none is set.
+
+    The setting itself cannot change in a running session, so the fallback
+    goes to the Spark context, where ``shared_folder`` finds it.
+    """
+    if not shared_folder(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    It is removed when this Python process ends: results that read it may be
+    used until then.
+    """
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    atexit.register(_remove_folder, spark, path)
+    return path
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._gateway.jvm
+    try:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    except (Py4JError, OSError):  # the JVM has ended before this process
+        pass
