@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,13 @@ from pyspark.sql import functions as F
 # How the tokenizer's authors split a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_PIECES = 600_000
 MAX_KEPT_LENGTH = 64
 NEVER = 1 << 60
+# A token that may have begun is one number: what was read of it, then one more than the token before it.
+BEFORE_BITS = 32
+BEFORE_MASK = (1 << BEFORE_BITS) - 1
+NOTHING = (-1, -1)
 
 
 class _State(dict):
@@ -36,8 +39,8 @@ class _State(dict):
 
     __slots__ = ("cuts",)
 
-    def __init__(self, cuts: tuple[tuple[bytes, int], ...]) -> None:
-        self.cuts = cuts  # bytes since a place where a token may have begun, and the token before it
+    def __init__(self, cuts: tuple[int, ...]) -> None:
+        self.cuts = cuts  # for each place where a token may have begun: what was read since, and the token before
 
 
 class MergeTransducer:
@@ -46,13 +49,26 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.openings = {t[:n] for t in ranks for n in range(1, len(t))}
+        self._number_openings()
         self.edges: tuple[dict, dict] = ({}, {})
-        self.separate: dict[tuple[int, int], bool] = {}
+        self.separate: dict[int, bool] = {}
         self._clear()
 
+    def _number_openings(self) -> None:
+        """Numbers every beginning of a token; ``grown`` leads from one and a byte to the next and its token."""
+        numbers = {b"": 0}
+        for token in self.ranks:
+            for n in range(1, len(token)):
+                numbers.setdefault(token[:n], len(numbers))
+        # A number of -1 marks a token that begins no longer one, a token of -1 a beginning that is none.
+        self.grown = {
+            numbers[t[:-1]] << 8 | t[-1]: (numbers.get(t, -1), self.ranks.get(t, -1))
+            for t in self.ranks.keys() | numbers.keys()
+            if t
+        }
+
     def _clear(self) -> None:
-        self.start = _State(((b"", -1),))
+        self.start = _State((0,))
         self.states: dict[tuple, _State] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
@@ -79,28 +95,29 @@ class MergeTransducer:
 
     def stay_separate(self, left: int, right: int) -> bool:
         """Whether the merge rules leave two tokens as they are when they stand side by side."""
-        known = self.separate.get((left, right))
+        known = self.separate.get(pair := left << BEFORE_BITS | right)
         if known is None:
             if len(self.separate) > 4 * MAX_STATES:
                 self.separate.clear()
-            known = left < 0 or not any(
+            known = not any(
                 made_a < gone_b and made_b < gone_a and (rank := self.ranks.get(a + b, NEVER)) < gone_a and rank <= gone_b
                 for a, made_a, gone_a in self._edge(left, 1)
                 for b, made_b, gone_b in self._edge(right, 0)
                 if a + b in self.ranks
             )
-            self.separate[left, right] = known
+            self.separate[pair] = known
         return known
 
     def _move(self, state: _State, byte: int) -> tuple[int, _State]:
-        last, cuts, read = None, [], bytes((byte,))
-        for since, before in state.cuts:
-            since += read
-            if last is None and (token := self.ranks.get(since)) is not None and self.stay_separate(before, token):
+        last, cuts, grown = None, [], self.grown
+        for cut in state.cuts:
+            since, token = grown.get((cut >> BEFORE_BITS) << 8 | byte, NOTHING)
+            before = cut & BEFORE_MASK
+            if last is None and token >= 0 and (not before or self.stay_separate(before - 1, token)):
                 last = token
-            if since in self.openings:
-                cuts.append((since, before))
-        key = (*cuts, (b"", last))
+            if since >= 0:
+                cuts.append(since << BEFORE_BITS | before)
+        key = (*cuts, last + 1)
         target = self.states.get(key)
         if target is None:
             target = self.states[key] = _State(key)
@@ -130,17 +147,20 @@ class MergeTransducer:
 
 
 class _Pieces(dict):
-    """Ids of text parts that were met before; ``lead`` stands before each part."""
+    """Ids of text parts that were met before, as int32 bytes; ``lead`` stands before each part."""
 
     def __init__(self, transducer: MergeTransducer, pattern: regex.Pattern, lead: str) -> None:
         self.transducer, self.pattern, self.lead = transducer, pattern, lead
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        pieces = self.pattern.findall(self.lead + part)
-        ids = tuple(chain.from_iterable(self.transducer.encode(p.encode()) for p in pieces))
-        if len(part) <= MAX_KEPT_LENGTH:
-            if len(self) >= MAX_PIECES:
-                self.clear()
+    def __missing__(self, part: str) -> bytes:
+        if not part or part[0].isspace() or part[-1].isspace():
+            raise KeyError(part)  # white space beside a space may share a piece with it
+        whole = self.lead + part
+        # Letters alone, after one space at most, are always one piece.
+        pieces = (whole,) if part.isalpha() else self.pattern.findall(whole)
+        encode = self.transducer.encode
+        ids = b"".join([array("i", encode(p.encode())).tobytes() for p in pieces])
+        if len(part) <= MAX_KEPT_LENGTH and len(self) < MAX_PIECES:
             self[part] = ids
         return ids
 
@@ -148,9 +168,6 @@ class _Pieces(dict):
 class ByteBpe:
     """Encoder and decoder of one rank file."""
 
-    # A space beside other white space, or at either end, may share a piece with it.
-    _shared_space = re.compile(r"\s | \s|\A | \Z")
-
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.transducer = MergeTransducer(ranks)
         self.pattern = regex.compile(pattern)
@@ -159,12 +176,13 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, every split piece encoded by itself."""
-        if self._shared_space.search(text):
-            parts = map(self.first.__getitem__, self.pattern.findall(text))
-        else:
-            head, *rest = text.split(" ")
-            parts = chain((self.first[head],), map(self.spaced.__getitem__, rest))
-        return np.fromiter(chain.from_iterable(parts), dtype=np.int32)
+        head, *rest = text.split(" ")
+        try:
+            ids = self.first[head] + b"".join(map(self.spaced.__getitem__, rest))
+        except KeyError:
+            pieces = self.pattern.findall(text)
+            ids = b"".join([array("i", self.transducer.encode(p.encode())).tobytes() for p in pieces])
+        return np.frombuffer(ids, dtype=np.int32)
 
     def decode(self, ids: Iterable[int], step: int = 8192) -> Iterator[str]:
         """Yields text as tokens arrive; bytes of an unfinished character wait for the next tokens.

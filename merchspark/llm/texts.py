@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
@@ -103,3 +105,46 @@ def words(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     ends = stop_at[np.searchsorted(stop_at, starts, side="right")]
     hashes = Prefixes(_LOWER[part.data]).hashes(starts, ends)
     return hashes, np.searchsorted(starts, part.bounds)
+
+
+def with_columns(
+    docs: DataFrame, compute: Callable[[TextSlice], list], fields: dict[str, str], text: str = "text"
+) -> DataFrame:
+    """Adds the columns that ``compute`` returns for each slice of texts.
+
+    ``fields`` maps new names to types.  Columns of these names that ``docs``
+    already has are replaced.
+    """
+    kept = docs.drop(*fields)
+    schema = kept.withColumns({n: F.lit(None).cast(t) for n, t in fields.items()}).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text):
+            rows = part.rows
+            yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, compute(part))], [*rows.schema.names, *fields])
+
+    return kept.mapInArrow(run, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, rows: int) -> DataFrame:
+    """Texts and labels (``text``, ``label``) of at most ``rows`` labelled documents.
+
+    The documents with the smallest hashes of their keys are taken, so the
+    sample is the same in every run.  Rows without a key, label, or text drop
+    out, and texts that begin or end alike count once.
+    """
+    chosen = (
+        labels.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("label"))
+        .where("_key is not null and label is not null")
+        .orderBy(F.xxhash64("_key"), "_key", "label")
+        .limit(rows)
+    )
+    texts = docs.select(F.col(key).alias("_key"), F.col("text")).where("text is not null")
+    return (
+        texts.join(F.broadcast(chosen), "_key")
+        .dropDuplicates(["text"])
+        .withColumns({"_head": F.substring("text", 1, 60), "_tail": F.substring("text", -60, 60)})
+        .dropDuplicates(["_head"])
+        .dropDuplicates(["_tail"])
+        .select("text", "label")
+    )
