@@ -108,12 +108,12 @@ def _nodes(sets: DataFrame) -> DataFrame:
     for level in range(LEVELS + 1):
         sizes = stage_result(
             members.groupBy("node")
-            .agg(F.count("*").alias("size"), F.sum(F.xxhash64("set_id") / 8).cast("long").alias("sum"), F.min("set_id").alias("leader"))
+            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.min("set_id").alias("leader"))
             .where("size > 1"),
             "node_sizes",
         )
         # Trees often find the same sets together; one such node is enough.
-        small = sizes.where(F.col("size") <= NODE_SETS).groupBy("size", "sum", "leader").agg(F.min("node").alias("node"))
+        small = sizes.where(F.col("size") <= NODE_SETS).groupBy("size", "members", "leader").agg(F.min("node").alias("node"))
         found.append(members.join(small.select("node"), "node").select("node", "set_id"))
         large = sizes.where(F.col("size") > NODE_SETS)
         if large.isEmpty():
@@ -156,7 +156,7 @@ def connected(links: DataFrame) -> DataFrame:
         across = up.join(down, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         own = down.select("a", F.col("least").alias("b"))
         links = stage_result(across.unionByName(own).where("a != b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 8)).first()
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))
         before = now
