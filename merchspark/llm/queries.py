@@ -12,6 +12,7 @@ from .decontaminate import find_leaks
 from .lines import remove_boilerplate
 from .near_duplicates import group_near_duplicates
 from .neighbours import nearest_vectors
+from .passages import remove_repeated_passages
 from .piece_counts import count_pieces, read_pieces
 from .quality import fit_quality, score_quality
 from .secrets import find_candidates, find_secrets, fit_forest, label_by_format
@@ -102,3 +103,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in documents; the forest learns from findings whose format says what they are."""
     docs = _table(spark, data_dir, "documents")
     return find_secrets(docs, fit_forest(label_by_format(find_candidates(docs))))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
