@@ -22,10 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .texts import kept_in_worker
+
 # How the tokenizer's authors split a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_PIECES = 600_000
+MAX_STATES = 150_000
+MAX_PIECES = 450_000
 MAX_KEPT_LENGTH = 64
 NEVER = 1 << 60
 # A token that may have begun is one number: what was read of it, then one more than the token before it.
@@ -215,7 +217,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
     ).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
+        coder = kept_in_worker(shared, ByteBpe)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
@@ -226,14 +228,3 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists, back], [*rows.schema.names, "token_ids", "decoded_text"])
 
     return kept.mapInArrow(encode, schema)
-
-
-_CODERS: dict[int, ByteBpe] = {}
-
-
-def _coder(shared) -> ByteBpe:
-    """The encoder of a broadcast rank table, kept from task to task of a Python worker."""
-    if shared._jbroadcast is None and shared._path not in _CODERS:
-        _CODERS.clear()
-        _CODERS[shared._path] = ByteBpe(shared.value)
-    return _CODERS[shared._path]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import TextSlice, mixed, text_slices, with_columns, words
+from .texts import TextSlice, kept_in_worker, mixed, text_slices, with_columns, words
 
 K1, B = 1.2, 0.75
 LEAST_SCORE = 0.5  # of the score that an item gives itself
@@ -183,7 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFr
     for i, block in enumerate(names):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).orderBy("item_id").collect()
         shared = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows]))
-        found = with_columns(found, lambda part, s=shared: [pa.array(s.value.leaks(part), _LEAKS)], {block: LEAKS})
+        found = with_columns(found, lambda part, s=shared: [pa.array(kept_in_worker(s).leaks(part), _LEAKS)], {block: LEAKS})
     return found.withColumn(name, reduce(F.concat, map(F.col, names))).drop(*names)
 
 

@@ -15,7 +15,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
-from .texts import TextSlice, with_columns
+from .texts import TextSlice, kept_in_worker, with_columns
 
 SPACE = "▁"  # stands for a space in vocabularies
 UNKNOWN_PENALTY = 10.0
@@ -94,18 +94,12 @@ def read_pieces(model: bytes) -> tuple[dict[str, float], bool]:
     return {pieces.id_to_piece(i): pieces.get_score(i) for i in ids if not special[i]}, any(map(pieces.is_byte, ids))
 
 
-_COUNTERS: dict[str, PieceCounter] = {}
-
-
 def count_pieces(docs: DataFrame, scores: dict[str, float], byte_fallback: bool = False, name: str = "n_pieces") -> DataFrame:
     """Adds the number of tokens of each whole text; a null or empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast((scores, byte_fallback))
 
     def compute(part: TextSlice) -> list[np.ndarray]:
-        if shared._path not in _COUNTERS:  # kept from task to task of a Python worker
-            _COUNTERS.clear()
-            _COUNTERS[shared._path] = PieceCounter(*shared.value)
-        count = _COUNTERS[shared._path].count
+        count = kept_in_worker(shared, lambda value: PieceCounter(*value)).count
         texts = part.rows.column("text").to_pylist()
         return [np.array([count(t or "") for t in texts], dtype=np.int64)]
 

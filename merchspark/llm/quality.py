@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from .texts import TextSlice, labelled_sample, with_columns, words
+from .texts import TextSlice, kept_in_worker, labelled_sample, with_columns, words
 
 SAMPLE_ROWS = 4096  # bounds what is collected and broadcast: 4096 labelled vectors
 DIMENSIONS = 48
@@ -104,4 +104,4 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key:
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
     """Adds each document's score from 0 to 1; a null or empty text scores 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_columns(docs, lambda part: [shared.value.score(term_counts(part))], {name: "double"})
+    return with_columns(docs, lambda part: [kept_in_worker(shared).score(term_counts(part))], {name: "double"})

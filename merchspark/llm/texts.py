@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +108,21 @@ def words(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, part.bounds)
 
 
+_KEPT: dict[str, object] = {}
+
+
+def kept_in_worker(shared: Broadcast, make: Callable = lambda value: value) -> object:
+    """What ``make`` builds from a broadcast value, kept from task to task of a Python worker.
+
+    It goes when another operator's value is asked for, so a worker that many
+    stages use holds one at a time.
+    """
+    if shared._path not in _KEPT:
+        _KEPT.clear()
+        _KEPT[shared._path] = make(shared.value)
+    return _KEPT[shared._path]
+
+
 def with_columns(
     docs: DataFrame, compute: Callable[[TextSlice], list], fields: dict[str, str], text: str = "text"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import TextSlice, labelled_sample, with_columns
+from .texts import TextSlice, kept_in_worker, labelled_sample, with_columns
 
 SAMPLE_ROWS = 8_000  # labelled documents that are read to learn
 STRINGS = 2_000  # strings of each label that the machine first learns on
@@ -205,4 +205,4 @@ def _separate(points: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Adds each document's score from 0 to 1; a null or empty text gets the lowest."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_columns(docs, lambda part: [shared.value.score(part)], {name: "double"})
+    return with_columns(docs, lambda part: [kept_in_worker(shared).score(part)], {name: "double"})
