@@ -8,7 +8,7 @@ import pytest
 
 from merchspark.functions.dates import months_back, reported_week, trailing_months, weeks_before
 from merchspark.operators.stock import stock_rows_at
-from merchspark.plans import advertising, replenishment, selloff, vendors
+from merchspark.plans import advertising, purchase_orders, replenishment, selloff, vendors
 from merchspark.plans.catalog import item_enrichment
 
 from .builders import AS_OF, dc, frame, item, money, rows_of, store, tables
@@ -207,3 +207,26 @@ def test_unclaimed_and_untyped_funds(spark):
     t = tables(spark, ad_agreement=rows)
     got = {r["vendor_id"]: r["ad_funds"] for r in rows_of(advertising.vendor_advertising_totals(t, AS_OF))}
     assert got == {5: money(12), 6: money(7)}
+
+
+def test_fill_rate_leaves_out_cancelled_orders_and_counts_prepriced_lines_in_full(spark):
+    def line(n, **kw):
+        base = dict(po_id=n, line_num=1, item_id=1, po_dt=AS_OF, po_hdr_stat_id="OPN", po_stat_id="OPN", vendor_id=7, po_qty=10, recv_qty=4)
+        return {**base, **kw}
+
+    t = tables(
+        spark,
+        merch_item=[item(1), item(2, status="PP")],
+        merch_vendor=[dict(vendor_id=7, name="SEVEN")],
+        po_line=[
+            line(1),
+            line(2, item_id=2),
+            line(3, item_id=2, recv_qty=0),
+            line(4, po_hdr_stat_id="CAN"),
+            line(5, po_stat_id="DEL  "),
+            line(6, item_id=99),
+            line(7, po_dt=AS_OF - timedelta(days=400)),
+        ],
+    )
+    row = purchase_orders.vendor_fill_rate(t, AS_OF).first()
+    assert (row.lines, row.ordered_units, row.received_units, row.fill_rate) == (4, 40, 18, 0.45)
