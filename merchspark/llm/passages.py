@@ -5,6 +5,10 @@ The strings of a text are grouped into runs by the smallest hash among their
 the same part need to meet.  A run whose bytes all occur earlier is repeated
 as a whole; where runs share the part but differ, their strings are compared
 one by one, in the order of the corpus.
+
+A part that very many runs have in common, such as a stock phrase, would bring
+them all to one task.  Runs of such parts are cut into single strings, which
+are grouped by their own hash.
 """
 
 from __future__ import annotations
@@ -14,15 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.staging import stage_result
-from .texts import Prefixes, TextSlice, text_slices
+from .texts import Prefixes, TextSlice, mixed, text_slices
 
 LENGTH = 100
 PART = 32
 TAG_BITS = 16  # tell texts apart whose rows have the same doc_id
+# Runs of a part with about this many are cut up.  One text in SAMPLED is looked at to find such parts; which
+# ones are found changes how the work is spread, never the result.
+MANY_RUNS = 2_000
+SAMPLED = 32
+MOST_PARTS = 500_000  # bounds what is broadcast: the parts with the most runs, of 8 bytes each
 
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -41,9 +51,12 @@ def _ranges(marked: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return marked[firsts], marked[np.append(firsts[1:], len(marked))[: len(firsts)] - 1]
 
 
-def _runs(part: TextSlice) -> list[np.ndarray]:
+def _runs(part: TextSlice, frequent: np.ndarray) -> list[np.ndarray]:
     """Text, first string, number of strings, smallest part, and hash of every run; a hash of 0 marks strings
-    that occur earlier in the same text."""
+    that occur earlier in the same text.
+
+    Runs of ``frequent`` parts have one string each, and its hash for a part.
+    """
     size = len(part.data)
     starts, ends = part.bounds[:-1], part.bounds[1:]
     if size < LENGTH:
@@ -59,8 +72,14 @@ def _runs(part: TextSlice) -> list[np.ndarray]:
     new = np.append(True, (least[inside[1:]] != least[inside[:-1]]) | (np.diff(inside) > 1))
     new |= np.isin(inside, starts)
     heads = np.flatnonzero(new)
+    cut_up = np.isin(least[inside[heads]], frequent)
+    if cut_up.any():
+        lengths = np.diff(np.append(heads, len(inside)))
+        heads = np.flatnonzero(new | np.repeat(cut_up, lengths))
+        cut_up = np.repeat(cut_up, np.where(cut_up, lengths, 1))
     first, count = inside[heads], np.diff(np.append(heads, len(inside)))
     run = prefixes.hashes(first, first + count - 1 + LENGTH) | np.uint64(1)
+    shared = np.where(cut_up, run, least[first])
 
     text = np.searchsorted(starts, inside, side="right") - 1
     strings = prefixes.hashes(inside, inside + LENGTH) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -71,21 +90,46 @@ def _runs(part: TextSlice) -> list[np.ndarray]:
     texts = np.searchsorted(starts, firsts, side="right") - 1
     counts = np.append(count, own_last - own_first + 1)
     # Strings found here already are dealt out evenly.
-    parts = np.append(least[first], own_first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    parts = np.append(shared, own_first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return [texts, firsts - starts[texts], counts, parts.view(np.int64), np.append(run, np.zeros(len(own_first), np.uint64)).view(np.int64)]
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_here(ids: pa.Array, places: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Marks runs that equal an earlier one of the same slice."""
+    ranks = pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy()
+    order = np.lexsort((places, ranks, runs))
+    runs, ranks, places = runs[order], ranks[order], places[order]
+    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if len(runs) else np.zeros(0, np.int64)
+    first = np.repeat(heads, np.diff(np.append(heads, len(runs))))
+    marks = np.zeros(len(runs), dtype=bool)
+    marks[order] = (ranks != ranks[first]) | (places != places[first])
+    return marks
+
+
+def _find_runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        texts, firsts, counts, parts, runs = _runs(part)
-        tags = part.rows.column("tag").to_numpy()[texts]
+        texts, firsts, counts, parts, runs = _runs(part, frequent)
         ids = part.rows.column("doc_id").take(pa.array(texts))
+        places = firsts << TAG_BITS | part.rows.column("tag").to_numpy()[texts]
+        # Only the first of equal runs has to meet those of other slices; the others are dealt out evenly.
+        again = np.flatnonzero(_repeated_here(ids, places, runs))
+        runs[again] = 0
+        parts[again] = mixed(again.astype(np.uint64)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(parts), pa.array(runs), ids, pa.array(firsts << TAG_BITS | tags), pa.array(counts.astype(np.int32))],
+            [pa.array(parts), pa.array(runs), ids, pa.array(places), pa.array(counts.astype(np.int32))],
             ["part", "run", "doc_id", "place", "strings"],
         )
 
 
+def _frequent_parts(texts: DataFrame, schema: str) -> np.ndarray:
+    """The parts that about ``MANY_RUNS`` runs or more have, judged by a sample of the texts."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "tag"), F.lit(SAMPLED)) == 0)
+    runs = sample.mapInArrow(lambda batches: _find_runs(batches, np.zeros(0, np.uint64)), schema).where("run != 0")
+    counts = runs.groupBy("part").count().where(F.col("count") >= MANY_RUNS / SAMPLED)
+    found = counts.orderBy(F.desc("count"), "part").limit(MOST_PARTS).select("part").toPandas()["part"]
+    return found.to_numpy(dtype=np.int64).view(np.uint64)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the runs of each text."""
     for part in text_slices(batches):
@@ -174,7 +218,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("tag", F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    runs = texts.mapInArrow(_find_runs, f"part bigint, run bigint, doc_id {id_type}, place bigint, strings int")
+    schema = f"part bigint, run bigint, doc_id {id_type}, place bigint, strings int"
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_parts(texts, schema))
+    runs = texts.mapInArrow(lambda batches: _find_runs(batches, frequent.value), schema)
     same_part, same_run = Window.partitionBy("part"), Window.partitionBy("part", "run")
     here = F.struct("doc_id", "place")
     met = (

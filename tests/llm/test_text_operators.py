@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from merchspark.llm import queries
+from merchspark.llm import passages, queries
 from merchspark.llm.byte_bpe import SPLIT_PATTERN, encode_texts, parse_ranks
 from merchspark.llm.decontaminate import find_leaks
 from merchspark.llm.lines import remove_boilerplate
@@ -73,7 +73,10 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert group_near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(docs, empty):
+@pytest.mark.parametrize("many_runs", [1, passages.MANY_RUNS])
+def test_repeated_passages_match_a_scan_of_all_strings(docs, empty, many_runs, monkeypatch):
+    monkeypatch.setattr(passages, "MANY_RUNS", many_runs)
+    monkeypatch.setattr(passages, "SAMPLED", 1)
     seen, wanted = set(), {}
     rows = sorted({(i is not None, i or 0, t or "") for i, t in texts_with_copies()})
     for known, i, text in rows:
