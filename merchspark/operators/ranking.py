@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_folder
 from ..sources.staging import stage_result
 
 
@@ -26,12 +25,8 @@ def row_number_within(
     A small table of per-task group counts (at most one row per group plus
     one per task, since a group's rows are contiguous in the range order)
     turns those positions into numbers within the whole group.
-
-    Without a shared folder (a bare local session) the plain window is used.
     """
     spark = df.sparkSession
-    if shared_folder(spark) is None:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(p) for p in partition]
     spread = stage_result(

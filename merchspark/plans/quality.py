@@ -21,9 +21,20 @@ OPEN_END = date(9999, 12, 31)
 
 
 def identical_till_lines(t: RetailTables) -> DataFrame:
-    """Till lines identical in every column that occur more than once (NULL equals NULL)."""
+    """Till lines identical in every column that occur more than once (NULL equals NULL).
+
+    Lines are first counted by a 64-bit hash, so only hashes are shuffled;
+    whole lines are compared where a hash occurs more than once.
+    """
     pos = t.pos_line
-    df = pos.groupBy(*pos.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    lines = pos.withColumn("_hash", F.xxhash64(*pos.columns))
+    repeated = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).filter(F.col("_lines") > 1)
+    df = (
+        lines.join(repeated, "_hash", "left_semi")
+        .groupBy(*pos.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
     return conform(
         df,
         "pos_trans_id bigint, store_id bigint, item_id bigint, bus_date date, load_ts timestamp_ntz, copies bigint",

@@ -22,6 +22,7 @@ from ..config import DEFAULT_AS_OF, RULES, Rules
 from ..functions.measures import conform
 from ..operators.changes import delete_where_in, insert_rows, subtract_keys, update_where_in
 from ..operators.stock import stock_rows_at
+from ..sources.staging import stage_result
 from ..sources.tables import RetailTables
 from ..sources.uploads import load_item_ids
 
@@ -56,6 +57,16 @@ def _uncovered_items(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
     return subtract_keys(items, "item_id", covered, exempt_items(t, rules))
 
 
+def _by_dc_stock(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
+    """Uncovered, non-exempt items, each with whether the main DC stocks it (``stocked``)."""
+    stocked = dc_stocked_items(t, as_of, rules).distinct().withColumn("_stocked", F.lit(True))
+    return (
+        _uncovered_items(t, as_of, rules)
+        .join(stocked, "item_id", "left")
+        .select("item_id", F.coalesce("_stocked", F.lit(False)).alias("stocked"))
+    )
+
+
 def no_reorder_candidates(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Items that need a no-reorder period: uncovered, not exempt, not stocked at the main DC."""
     df = subtract_keys(_uncovered_items(t, as_of, rules), "item_id", dc_stocked_items(t, as_of, rules))
@@ -75,9 +86,13 @@ def no_reorder_extensions(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: R
 
 def no_reorder_inserts(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """New periods from the day before the run to the horizon for candidates with nothing to extend."""
+    return _new_periods(t, no_reorder_candidates(t, as_of, rules), as_of, rules)
+
+
+def _new_periods(t: RetailTables, candidates: DataFrame, as_of: date, rules: Rules) -> DataFrame:
     h = horizon(as_of, rules)
     extendable = t.no_reorder_period.filter(F.col("edate") < F.lit(h))
-    df = subtract_keys(no_reorder_candidates(t, as_of, rules), "item_id", extendable).select(
+    df = subtract_keys(candidates, "item_id", extendable).select(
         "item_id",
         F.lit(as_of - timedelta(days=1)).alias("sdate"),
         F.lit(h).alias("edate"),
@@ -104,16 +119,19 @@ def no_reorder_upkeep(
 
     Candidate items' periods ending before the horizon move out to it (an
     update keyed by item), new periods are appended, and with ``release``
-    the periods of items now stocked at the main DC are deleted.
+    the periods of items now stocked at the main DC are deleted.  Items are
+    sorted into these cases once, and all changes follow from that result.
     """
+    items = stage_result(_by_dc_stock(t, as_of, rules), "no_reorder_items")
+    candidates = items.filter(~F.col("stocked")).select("item_id")
     h = F.lit(horizon(as_of, rules))
     periods = t.no_reorder_period.select("item_id", "sdate", "edate", "no_reord_id")
     state = update_where_in(
         periods,
-        no_reorder_candidates(t, as_of, rules),
+        candidates,
         ["item_id"],
         {"edate": F.when(F.col("edate") < h, h).otherwise(F.col("edate"))},
     )
     if release:
-        state = delete_where_in(state, released_items(t, as_of, rules), ["item_id"])
-    return conform(insert_rows(state, no_reorder_inserts(t, as_of, rules)), PERIOD_SCHEMA)
+        state = delete_where_in(state, items.filter("stocked"), ["item_id"])
+    return conform(insert_rows(state, _new_periods(t, candidates, as_of, rules)), PERIOD_SCHEMA)

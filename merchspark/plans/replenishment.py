@@ -5,8 +5,8 @@ weeks of in-store unit sales.  Only pairs that both stock and sell the item
 are listed; ``wos = st_inv / (wk4_pos / 4)`` weeks of cover, and
 ``title_wos`` is the same ratio over all listed stores of the item.
 
-Both facts are summed to (store, item) grain before they meet, and the
-item filter is a semi-join at that grain.
+Stock is already near (store, item) grain, so the facts are cut down to music
+items first and then summed to that grain, where they meet.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ def store_item_stock(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules
     """Positive current stock per store and music item: ``(store_id, item_id, st_inv)``."""
     return (
         stock_rows_at(t.stock_interval, as_of)
+        .join(_music_items(t, rules), "item_id", "left_semi")
         .groupBy("store_id", "item_id")
         .agg(F.sum("on_hand").cast("bigint").alias("st_inv"))
         .filter(F.col("st_inv") > 0)
-        .join(_music_items(t, rules), "item_id", "left_semi")
     )
 
 
@@ -55,9 +55,9 @@ def store_item_sales_velocity(t: RetailTables, as_of: date = DEFAULT_AS_OF, rule
             & (F.col("is_ovrng") == "N")
             & (F.col("mkt_plc_id") == r.in_store_marketplace)
         )
+        .join(_music_items(t, rules), "item_id", "left_semi")
         .groupBy("store_id", "item_id")
         .agg(F.sum("qty_sold").cast("bigint").alias("wk4_pos"))
-        .join(_music_items(t, rules), "item_id", "left_semi")
         .withColumn("avg_wk_pos", F.col("wk4_pos").cast("double") / r.weeks)
     )
     return conform(sales, "store_id bigint, item_id bigint, wk4_pos bigint, avg_wk_pos double")

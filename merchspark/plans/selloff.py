@@ -23,6 +23,7 @@ from ..functions.measures import conform, ratio_if_positive, ratio_or_null, rati
 from ..operators.ranking import row_number_within, top_k_per_group
 from ..operators.sales import item_sales_aggregates, merchandise_items, qualified_sales, scoped_lines
 from ..operators.stock import locations_of_type, stock_rows_at
+from ..sources.staging import stage_result
 from ..sources.tables import RetailTables
 
 SUMMARY_SCHEMA = (
@@ -118,7 +119,11 @@ def _stock_by_item(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
     start, _ = reported_week(as_of)
     lo, hi = rules.scope.excluded_store_range
     dcs = locations_of_type(t.store_location, DC).withColumn("_dc", F.lit(True))
-    rows = t.stock_interval.filter(valid_at(start) | valid_at(as_of)).join(dcs, "store_id", "left")
+    rows = (
+        t.stock_interval.filter(valid_at(start) | valid_at(as_of))
+        .join(_reported_items(t, rules), "item_id", "left_semi")
+        .join(dcs, "store_id", "left")
+    )
     store_row = (F.col("on_hand") > 0) & ~F.col("store_id").between(lo, hi) & F.col("_dc").isNull()
     opening = store_row & valid_at(start)
     current = store_row & valid_at(as_of)
@@ -253,27 +258,59 @@ def department_names(merch_hierarchy: DataFrame) -> DataFrame:
 
 def weekly_selloff_outliers(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
     """Items outside the normal sell-off band, ranked by revenue within their department."""
+    ranked = row_number_within(unranked_outliers(t, as_of, rules), ["prod_dept_descr"], _by_revenue(), "sales_rank")
+    return conform(ranked, OUTLIERS_SCHEMA)
+
+
+def unranked_outliers(t: RetailTables, as_of: date, rules: Rules = RULES) -> DataFrame:
+    """Items outside the normal sell-off band, with their department's name."""
     r = rules.selloff
-    df = (
+    return (
         _metrics_wide(t, as_of, rules)
         .filter((F.col("sell_off_pct") < r.low) | (F.col("sell_off_pct") > r.high))
         .join(department_names(t.merch_hierarchy), "prod_dept_id", "left")
     )
-    ranked = row_number_within(
-        df,
-        ["prod_dept_descr"],
-        [F.col("revenue").desc_nulls_last(), F.col("item_id").asc()],
-        "sales_rank",
-    )
-    return conform(ranked, OUTLIERS_SCHEMA)
+
+
+def _by_revenue() -> list[Column]:
+    return [F.col("revenue").desc_nulls_last(), F.col("item_id").asc()]
 
 
 def weekly_selloff_top_ten(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
-    """The ten best-revenue fast sellers of each department."""
-    return top_ten_of(weekly_selloff_outliers(t, as_of, rules), rules)
+    """The ten best-revenue fast sellers of each department.
+
+    ``sales_rank`` counts all outliers of the department.  Every fast seller
+    ahead of a top-ten item is itself in the top ten, so its rank there plus
+    the slow sellers ahead of it give the rank without sorting them all.
+    """
+    r = rules.selloff
+    columns = ["prod_dept_descr", "revenue", "item_id", "title", "sell_off_pct", "wos"]
+    outliers = stage_result(unranked_outliers(t, as_of, rules).select(*columns), "selloff_outliers")
+    fast = outliers.filter(F.col("sell_off_pct") > r.high)
+    top = top_k_per_group(fast, ["prod_dept_descr"], _by_revenue(), r.top_n, "top_rank")
+    slow = outliers.filter(F.col("sell_off_pct") < r.low).select(
+        F.col("prod_dept_descr").alias("_dept"), F.col("revenue").alias("_revenue"), F.col("item_id").alias("_item")
+    )
+    ahead = (
+        (F.col("_revenue") > F.col("revenue"))
+        | (F.col("_revenue").isNotNull() & F.col("revenue").isNull())
+        | (F.col("_revenue").eqNullSafe(F.col("revenue")) & (F.col("_item") < F.col("item_id")))
+    )
+    places = top.select("prod_dept_descr", "revenue", "item_id", "top_rank")
+    counts = (
+        slow.join(places, F.col("_dept").eqNullSafe(F.col("prod_dept_descr")) & ahead)
+        .groupBy("_dept", F.col("top_rank").alias("_top"))
+        .agg(F.count(F.lit(1)).alias("_ahead"))
+    )
+    same = F.col("_dept").eqNullSafe(F.col("prod_dept_descr")) & (F.col("_top") == F.col("top_rank"))
+    ranked = top.join(counts, same, "left").withColumn(
+        "sales_rank", F.col("top_rank") + F.coalesce(F.col("_ahead"), F.lit(0))
+    )
+    return conform(ranked, TOP_TEN_SCHEMA)
 
 
 def top_ten_of(outliers: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The same top ten from outliers that are ranked already."""
     fast = outliers.filter(F.col("sell_off_pct") > rules.selloff.high)
     top = top_k_per_group(
         fast, ["prod_dept_descr"], [F.col("sales_rank").asc()], rules.selloff.top_n, "top_rank"

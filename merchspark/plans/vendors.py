@@ -252,6 +252,13 @@ def mfr_receipts(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RU
     return conform(df, "vendor_id bigint, mfr_id int, receipt_value decimal(38,2)")
 
 
+def _left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` that spreads rows without a key over all tasks, by their ``_row`` hash."""
+    place = F.xxhash64(F.coalesce(F.col(key).cast("bigint"), F.col("_row")))
+    found = lookup.withColumn("_place", F.xxhash64(F.col(key).cast("bigint")))
+    return rows.withColumn("_place", place).join(found, [key, "_place"], "left").drop("_place")
+
+
 def _movement_measures(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
     """Receipt, return and write-off measures of the scorecard from one pass over the document lines.
 
@@ -297,7 +304,8 @@ def _movement_measures(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
             writeoff.cast("decimal(38,2)").alias("writeoff_value"),
         )
 
-    rows = summed.select(
+    rows = summed.withColumn("_row", F.xxhash64("vendor_id", "shipto", "item_id")).select(
+        "_row",
         F.inline(
             F.array(
                 section("RCV", F.col("_rcv") & F.col("vendor_id").isNotNull(), F.col("vendor_id"),
@@ -307,7 +315,7 @@ def _movement_measures(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
                 section("MKD", F.col("_mkd"), none_id, F.col("item_id"), none_id,
                         none_money, none_units, none_money, F.col("_mkd_value")),
             )
-        )
+        ),
     ).filter("_keep")
     items = t.merch_item.select(F.col("item_id").alias("_item_id"), "buy_vendor_id", F.lit(True).alias("_item"))
     counted = _counted_buy_vendors(t, rules).distinct().withColumn("_counted", F.lit(True))
@@ -319,9 +327,7 @@ def _movement_measures(t: RetailTables, as_of: date, rules: Rules) -> DataFrame:
         | ((section_name == "MKD") & F.col("_item"))
     )
     return (
-        rows.join(items, "_item_id", "left")
-        .join(counted, "buy_vendor_id", "left")
-        .join(returnable, "_to", "left")
+        _left_lookup(_left_lookup(_left_lookup(rows, items, "_item_id"), counted, "buy_vendor_id"), returnable, "_to")
         .filter(F.coalesce(kept, F.lit(False)))
         .select(
             F.when(section_name == "MKD", F.col("buy_vendor_id")).otherwise(F.col("_key")).alias("vendor_id"),

@@ -8,6 +8,7 @@ never assumed.
 from __future__ import annotations
 
 import atexit
+import tempfile
 import uuid
 
 from py4j.protocol import Py4JError
@@ -56,8 +57,14 @@ def shared_folder(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; raises when none is configured."""
+    """The shared checkpoint folder of the cluster; raises when none is configured.
+
+    A local session has no other machines to share with, so it gets a new
+    temporary folder.
+    """
     root = shared_folder(spark)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="merchspark-"))
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; jobs that keep state need a shared folder"

@@ -32,13 +32,23 @@ def file_lines(upload_line: DataFrame, file_name: str) -> DataFrame:
 def text_file_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
     """Reads a text file as ``(file_name, line_no, line)`` with 1-based line numbers.
 
-    The file is read through Hadoop text splits, which keep file order, and
-    ``zipWithIndex`` numbers lines across partitions without moving them to
-    one task.
+    Lines are numbered within each block of the file, then shifted by the
+    number of lines in earlier blocks, so no task holds the whole file.
     """
-    lines = spark.sparkContext.textFile(path)
-    numbered = lines.zipWithIndex().map(lambda r: (file_name, r[1] + 1, r[0]))
-    return spark.createDataFrame(numbered, "file_name string, line_no int, line string")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_block").agg(F.count(F.lit(1)).alias("_lines"))
+    shifts = blocks.select("_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_block").orderBy("_place"))
+    return (
+        lines.withColumn("_number", within)
+        .join(shifts, "_block")
+        .select(F.lit(file_name).alias("file_name"), (F.col("_number") + F.col("_before")).cast("int").alias("line_no"), "line")
+    )
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
@@ -62,30 +72,43 @@ def check_error_budget(lines: DataFrame, max_errors: int, what: str) -> int:
     return bad
 
 
-def parse_item_list(lines: DataFrame, header_lines: int = 1) -> DataFrame:
-    """Tolerant parse of a one-column item-key list.
+def parse_keys(lines: DataFrame, columns: list[str], header_lines: int = 1) -> DataFrame:
+    """Tolerant parse of comma-separated 64-bit keys.
 
-    The header is skipped.  A line, stripped of spaces and carriage returns,
-    is accepted when it is one signed 64-bit integer, or empty (a short row,
-    padded to a null key).  More than one field is 'extra_field'; anything
-    else is 'bad_value'.  Returns ``(line_no, item_key, status)``.
+    The header is skipped.  Fields are stripped of spaces and carriage returns;
+    each must be a signed integer or empty.  Short rows are padded with null
+    keys.  A line of more fields than ``columns`` is 'extra_field'; one with
+    anything else in a field is 'bad_value'.  Returns ``line_no``, the columns
+    (null in rejected lines), and ``status``.
     """
-    text = strip_line(F.col("line"))
-    n_fields = F.size(F.split(text, ",", -1))
-    key = as_integer(text, "bigint")
+    fields = F.split(strip_line(F.col("line")), ",", -1)
+    texts = [F.coalesce(strip_line(F.get(fields, F.lit(i))), F.lit("")) for i in range(len(columns))]
+    keys = [as_integer(text, "bigint") for text in texts]
+    good = F.lit(True)
+    for text, key in zip(texts, keys):
+        good = good & ((text == "") | key.isNotNull())
     status = (
-        F.when(n_fields > 1, F.lit("extra_field"))
-        .when(text == "", F.lit("ok"))
-        .when(key.isNotNull(), F.lit("ok"))
+        F.when(F.size(fields) > len(columns), F.lit("extra_field"))
+        .when(F.col("line").isNotNull() & good, F.lit("ok"))
         .otherwise(F.lit("bad_value"))
     )
     return lines.filter(F.col("line_no") > header_lines).select(
         F.col("line_no").cast("int").alias("line_no"),
-        F.when(status == "ok", key).alias("item_key"),
+        *[F.when(status == "ok", key).alias(name) for name, key in zip(columns, keys)],
         status.alias("status"),
     )
 
 
+def parse_item_list(lines: DataFrame, header_lines: int = 1) -> DataFrame:
+    """Tolerant parse of a one-column item-key list: ``(line_no, item_key, status)``."""
+    return parse_keys(lines, ["item_key"], header_lines)
+
+
+def parse_reservation_pickups(lines: DataFrame, header_lines: int = 1) -> DataFrame:
+    """Tolerant parse of a file of transactions and their pickup numbers."""
+    return parse_keys(lines, ["pos_trans_id", "resv_pickup_no"], header_lines)
+
+
 def load_item_list(upload_line: DataFrame, file_name: str, max_errors: int) -> DataFrame:
     """Parses the uploaded item list and fails when rejects reach the budget."""
     parsed = parse_item_list(file_lines(upload_line, file_name))

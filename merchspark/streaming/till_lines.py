@@ -33,6 +33,7 @@ DAILY_SCHEMA = (
     "bus_date date, store_id bigint, item_id bigint, units bigint, net_sales decimal(28,2), "
     "coupons decimal(28,2), cost decimal(28,2), lines bigint"
 )
+FILES_PER_DAY = 8  # of one batch; large days are written by this many tasks
 DAILY_MEASURES = ("units", "net_sales", "coupons", "cost", "lines")
 
 
@@ -56,9 +57,14 @@ def start_ingest(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts appending arriving lines to a bus_date-partitioned table, exactly once."""
+    """Starts appending arriving lines to a bus_date-partitioned table, exactly once.
+
+    A batch writes at most ``FILES_PER_DAY`` files for each business date.
+    """
+    part_of_day = F.pmod(F.xxhash64("pos_trans_id", "item_id"), F.lit(FILES_PER_DAY))
     writer = (
         arriving_lines(spark, landing, files_per_batch)
+        .repartition("bus_date", part_of_day)
         .writeStream.format("parquet")
         .partitionBy("bus_date")
         .option("path", table_dir)

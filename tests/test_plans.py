@@ -43,6 +43,28 @@ def test_plan_has_no_python_or_pairing(spark, data_root, job):
         assert word not in text, word
 
 
+def test_outlier_plan_before_ranking_has_no_python_or_pairing(spark, data_root):
+    from merchspark.config import DEFAULT_AS_OF
+    from merchspark.plans.selloff import unranked_outliers
+    from merchspark.sources.tables import RetailTables
+
+    text = plan_text(unranked_outliers(RetailTables.at(spark, os.path.join(data_root, "sf0.01")), DEFAULT_AS_OF))
+    assert "stock_interval" in text and not [w for w in FORBIDDEN if w in text]
+
+
+@pytest.mark.parametrize("job", [replenishment.store_item_sales_velocity, selloff.weekly_selloff_metrics])
+def test_items_are_filtered_before_the_facts_are_summed(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above: list[str] = []  # the operators that a line's rows go on to
+    found = []
+    for line in plan:
+        above = [a for a in above if depth(a) < depth(line)] + [line]
+        if "Join LeftSemi" in line and "item_id" in line:
+            found.append(any("Aggregate" in a for a in above))
+    assert any(found)
+
+
 def test_week_filter_reaches_the_till_line_scan(spark, data_root):
     text = plan_text(selloff.item_sales_summary(spark, os.path.join(data_root, "sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "bus_date" in line]

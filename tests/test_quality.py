@@ -74,6 +74,16 @@ def test_identical_lines_treat_null_as_equal(spark):
     assert [(r["pos_trans_id"], r["copies"]) for r in got] == [(1, 3)]
 
 
+def test_different_lines_with_equal_hashes_are_not_identical(spark):
+    # The hash passes over NULLs, so a value that moves to the next column leaves it as it is.
+    a = dict(_line(1, 5, None, D(2016, 1, 1), datetime(2016, 1, 2, 2)))
+    b = dict(a, store_id=None, item_id=5)
+    lines = tables(spark, pos_line=[a, b, b])
+    hashes = lines.pos_line.selectExpr("xxhash64(*) AS h").distinct().count()
+    got = rows_of(identical_till_lines(lines))
+    assert hashes == 1 and [(r["store_id"], r["item_id"], r["copies"]) for r in got] == [(None, 5, 2)]
+
+
 def test_late_lines_per_business_date(spark):
     lines = [
         _line(1, 9001, 1, D(2016, 1, 1), datetime(2016, 1, 2, 3), qty=2, amt=10),   # next night: on time
