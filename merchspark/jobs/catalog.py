@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
 from ..plans import catalog, quality, receiving
+from ..sources.sinks import export_delimited, write_table_state
 from ..sources.tables import RetailTables
 
 
@@ -20,6 +21,19 @@ def item_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.item_list_load(_t(spark, data_dir))
 
 
+def item_list_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes the uploaded item list, and its rejected lines with their text and reason.
+
+    The rejected lines are written first, so they are there for the sender
+    when the load fails at the error budget.
+    """
+    t = _t(spark, data_dir)
+    return {
+        "rejected": export_delimited(catalog.rejected_item_list_lines(t), f"{out_dir}/rejected", ["line_no"]),
+        "items": write_table_state(catalog.item_list_load(t).filter("status = 'ok'"), f"{out_dir}/items"),
+    }
+
+
 def po_age_limits_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict load of the two uploaded age-limit files."""
     return catalog.po_age_limits_load(_t(spark, data_dir))

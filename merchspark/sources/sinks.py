@@ -16,18 +16,13 @@ def export_delimited(
     order_by: list[str | Column],
     sep: str = "|",
     header: bool = True,
-    single_file: bool = False,
 ) -> str:
     """Writes ``df`` sorted by ``order_by`` as delimited text under ``path``.
 
     The sort is a range-partitioned global sort, so part files read in name
-    order give the full sorted report.  ``single_file`` is for reports known
-    to be small (a review list for buyers), where one file is handier.
+    order give the full sorted report.
     """
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+    df.orderBy(*order_by).write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
     return path
 
 

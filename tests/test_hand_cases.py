@@ -10,6 +10,7 @@ from merchspark.functions.dates import months_back, reported_week, trailing_mont
 from merchspark.operators.stock import stock_rows_at
 from merchspark.plans import advertising, purchase_orders, replenishment, selloff, vendors
 from merchspark.plans.catalog import item_enrichment
+from merchspark.plans.receiving import outside_vendor_receipts
 
 from .builders import AS_OF, dc, frame, item, money, rows_of, store, tables
 
@@ -230,3 +231,101 @@ def test_fill_rate_leaves_out_cancelled_orders_and_counts_prepriced_lines_in_ful
     )
     row = purchase_orders.vendor_fill_rate(t, AS_OF).first()
     assert (row.lines, row.ordered_units, row.received_units, row.fill_rate) == (4, 40, 18, 0.45)
+
+
+def _document(**kw):
+    base = dict(doc_no=1, doc_line=1, doc_type="RCV", doc_date=WEEK_START, vendor_id=7, shipfrom=7, shipto=9400,
+                store_id=9400, item_id=1, po_no=5, po_line_no=1, qty=2, std_cost=3, item_class=10)
+    return {**base, **kw}
+
+
+def test_store_receipts_of_the_week(spark):
+    documents = [
+        _document(), _document(),                                    # repeats count: 4 units, 12
+        _document(doc_date=WEEK_END, std_cost=None),                 # last day: 2 units without a value
+        _document(qty=None),                                         # no units, no value
+        _document(doc_date=WEEK_START - timedelta(days=1)), _document(doc_date=WEEK_END + timedelta(days=1)),
+        _document(store_id=9348), _document(store_id=9349, qty=1),   # stores above 9348 only: 1 unit, 3
+        _document(doc_type="RTN"), _document(item_id=2), _document(item_id=None),
+    ]
+    t = tables(spark, pos_line=[_sales_line(1, 9001, 1, 10, 4)], merch_item=[item(1), item(2)],
+               store_location=[store(9001)], stock_movement=documents)
+    got = rows_of(selloff.weekly_store_receipts(t, AS_OF))
+    assert [(r["item_id"], r["receipt_units"], r["receipt_cost"]) for r in got] == [(1, 7, money(15))]
+
+
+HIERARCHY = [dict(prod_cat2_key=100, prod_code=1, prod_cat1_key=10, prod_dept_id=117, grp_dept_id=5)]
+
+
+def test_outside_vendor_receipts_by_vendor_rule_and_release_date(spark):
+    vendor = lambda i, subtype, name: dict(vendor_id=i, name=name, vend_subtype_id=subtype)
+    day = date(2016, 1, 5)
+    documents = [_document(vendor_id=v, doc_date=day) for v in (1, 1, 2, 3, 4, 5, 99)]
+    documents += [
+        _document(vendor_id=1, doc_date=day, item_id=2),                 # released that day
+        _document(vendor_id=1, doc_date=day, item_class=12), _document(vendor_id=1, doc_date=day, store_id=7200),
+        _document(vendor_id=1, doc_date=day, item_id=3),                 # no such category
+        _document(vendor_id=1, doc_date=date(2015, 6, 7)), _document(vendor_id=1, doc_date=date(2015, 6, 8), po_no=6),
+    ]
+    t = tables(
+        spark, stock_movement=documents, merch_hierarchy=HIERARCHY,
+        merch_item=[item(1), item(2, street_date=day), item(3, prod_cat2_key=101)],
+        merch_vendor=[vendor(1, "OUTSIDE", " ONE "), vendor(2, "TRADE A", "TWO"), vendor(3, "STORE", "THREE"),
+                      vendor(4, None, "FOUR"), vendor(5, None, "A CROSSDOCK")],
+    )
+    got = {(r["vendor_id"], r["vendor_name"], r["po_no"], r["nr_flag"]): r["amt"] for r in rows_of(outside_vendor_receipts(t))}
+    assert got == {
+        (1, "ONE", 5, " Not NR"): money(12), (1, "ONE", 5, "NR"): money(6), (1, "ONE", 6, " Not NR"): money(6),
+        (5, "A CROSSDOCK", 5, " Not NR"): money(6),
+    }
+
+
+def _order_line(n, **kw):
+    base = dict(po_id=n, line_num=1, item_id=1, po_dt=date(2016, 1, 1), po_type_id="A", po_hdr_stat_id="OPN", po_stat_id="OPN",
+                shipto_id=9001, vendor_id=7, po_qty=10, recv_qty=4, expd_recv_qty=6, po_cost=1, expd_ship_dt=date(2016, 1, 2))
+    return {**base, **kw}
+
+
+def test_open_order_lines_and_received_quantity(spark):
+    lines = [
+        _order_line(1), _order_line(2, item_id=2), _order_line(3, item_id=2, recv_qty=0),
+        _order_line(4, po_hdr_stat_id="CLS"), _order_line(5, po_stat_id="NOF "), _order_line(6, expd_recv_qty=0),
+        _order_line(7, vendor_id=2500), _order_line(8, item_id=3), _order_line(9, shipto_id=9002),
+        _order_line(10, shipto_id=9003), _order_line(11, item_id=99), _order_line(12, shipto_id=None),
+    ]
+    t = tables(
+        spark, po_line=lines, merch_item=[item(1), item(2, status="PP"), item(3, prod_code=2)],
+        merch_hierarchy=[*HIERARCHY, dict(prod_code=2, prod_dept_id=89)],
+        store_location=[store(9001), store(9002, close_date=AS_OF), store(9003, close_date=AS_OF + timedelta(days=1))],
+    )
+    got = {r["po_id"]: r["recv_qty_adj"] for r in rows_of(purchase_orders.open_po_lines(t, AS_OF))}
+    assert got == {1: 4, 2: 10, 3: 0, 10: 4}
+
+
+def test_expected_receipt_is_the_first_date_three_weeks_after_the_order(spark):
+    # Ordered on 1 March; three weeks later is 22 March.
+    ordered, early, late = date(2016, 3, 1), date(2016, 3, 21), date(2016, 3, 22)
+    lines = [
+        _order_line(1, po_dt=ordered, expd_ship_dt=late), _order_line(2, po_dt=ordered, expd_ship_dt=early),
+        _order_line(3, po_dt=ordered, expd_ship_dt=early, item_id=2), _order_line(4, po_dt=ordered, expd_ship_dt=AS_OF),
+    ]
+    t = tables(spark, po_line=lines, merch_hierarchy=HIERARCHY, store_location=[store(9001)], upload_line=[],
+               merch_item=[item(1, street_date=early), item(2, street_date=date(2016, 4, 4))])
+    got = {r["po_id"]: r["recv_date"] for r in rows_of(purchase_orders.po_expected_receipt_dates(t, AS_OF))}
+    assert got == {1: late, 2: late, 3: date(2016, 4, 4)}
+
+
+def test_manufacturer_cuts_of_listed_vendors(spark):
+    game = dict(grp_dept_id=3, buy_vendor_id=10000, mfr_id=4)
+    t = tables(
+        spark, merch_item=[item(1, **game), item(2, **{**game, "grp_dept_id": 5}), item(3, **{**game, "buy_vendor_id": 8})],
+        merch_vendor=[dict(vendor_id=10000, name="V", vend_subtype_id="OUTSIDE"), dict(vendor_id=8, name="T", vend_subtype_id="TRADE")],
+        stock_movement=[_document(vendor_id=10000), _document(vendor_id=10000, doc_date=date(2015, 6, 7)),
+                        _document(vendor_id=10000, item_id=2), _document(vendor_id=10000, item_id=3), _document(vendor_id=9)],
+        pos_line=[_sales_line(1, 9401, 1, 10, 4, coup=1), _sales_line(2, 9401, 1, 5, None), _sales_line(1, 9400, 1, 9, 9),
+                  _sales_line(3, 9401, 1, 9, 9), _sales_line(1, 9401, 1, 9, 9, day=date(2015, 6, 7))],
+    )
+    assert [(r["vendor_id"], r["mfr_id"], r["receipt_value"]) for r in rows_of(vendors.mfr_receipts(t, AS_OF))] == [(10000, 4, money(6))]
+    assert [(r["buy_vendor_id"], r["mfr_id"], r["revenue"], r["cogs"]) for r in rows_of(vendors.mfr_sales(t, AS_OF))] == [
+        (10000, 4, money(16), money(4))
+    ]

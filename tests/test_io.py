@@ -17,6 +17,7 @@ from merchspark.sources.uploads import (
     parse_change_requests,
     parse_item_ids,
     parse_item_list,
+    parse_reservation_pickups,
     parse_key_limits,
     read_delimited,
     text_file_lines,
@@ -41,6 +42,15 @@ def test_item_list_statuses(spark):
     }
 
 
+def test_pickup_files_have_two_keys_and_pad_short_rows(spark):
+    # Made-up upload.
+    lines = _lines(spark, ["trans,pickup", "1, 20 ", "3", "4,x", "5,6,7", ",8"])
+    got = {r["line_no"]: (r["pos_trans_id"], r["resv_pickup_no"], r["status"]) for r in rows_of(parse_reservation_pickups(lines))}
+    assert got == {
+        2: (1, 20, "ok"), 3: (3, None, "ok"), 4: (None, None, "bad_value"), 5: (None, None, "extra_field"), 6: (None, 8, "ok"),
+    }
+
+
 def test_item_list_fails_at_the_error_budget(spark):
     upload = frame(
         spark, "upload_line",

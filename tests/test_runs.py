@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from merchspark.jobs import baskets, purchase_orders, reorder, replenishment, selloff, vendors
+from merchspark.jobs import baskets, catalog, purchase_orders, reorder, replenishment, selloff, vendors
 from merchspark.sources.schemas import SCHEMAS
+from merchspark.sources.uploads import UploadRejected
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,21 @@ def test_bulk_cancel_run_reports_problems_and_writes_state(spark, data_dir, tmp_
     assert state.count() == spark.read.parquet(os.path.join(data_dir, "po_line.parquet")).count()
 
 
+def test_item_list_run_writes_rejected_lines_even_when_the_load_fails(spark, data_dir, tmp_path):
+    paths = catalog.item_list_run(spark, data_dir, str(tmp_path / "good"))
+    loaded = catalog.item_list_load(spark, data_dir)
+    assert spark.read.parquet(paths["items"]).count() == loaded.filter("status = 'ok'").count() > 0
+    assert len(_lines(paths["rejected"])) == loaded.filter("status <> 'ok'").count()
+
+    # Made-up upload in which no line is a key.
+    lines = [("item_list_nonmedia.csv", i, "item_key" if i == 1 else f"junk{i}") for i in range(1, 401)]
+    upload = spark.createDataFrame(lines, SCHEMAS["upload_line"])
+    upload.write.parquet(str(tmp_path / "tables" / "upload_line.parquet"))
+    with pytest.raises(UploadRejected):
+        catalog.item_list_run(spark, str(tmp_path / "tables"), str(tmp_path / "bad"))
+    assert len(_lines(str(tmp_path / "bad" / "rejected"))) == 399
+
+
 def test_no_reorder_run_bounds_files_and_refuses_to_overwrite(spark, data_dir, tmp_path):
     out = reorder.no_reorder_upkeep_run(spark, data_dir, str(tmp_path / "periods"))
     assert spark.read.parquet(out).count() == reorder.no_reorder_upkeep(spark, data_dir).count()
