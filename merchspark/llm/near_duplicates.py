@@ -5,10 +5,16 @@ chosen by its smallest tokens under a few hash functions, so similar sets tend
 to end in the same node.  Nodes of many sets branch further; in small ones
 every pair is compared on the full sets.  Several independent trees make up
 for the links that one tree misses.  Linked texts form groups.
+
+Many copies of one text can resemble it but not each other.  So every set of a
+large node is also compared with the node's most central one.  Where a node
+stays large to the end, all pairs that these links leave apart are compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +32,8 @@ LEVELS = 4  # times that a large node branches again, by two tokens each
 BRANCH_AGAIN = 0.5625  # chance of a second branch; makes up for links of the least similarity that the first loses
 NODE_SETS = 100  # most sets that are compared with one another in one go
 TOKENS = 48
+LIKE_CENTRE = TOKENS // 2  # least common tokens with a centre; similar sets have fewer about once in a million
+CENTRE_SAMPLE = 64  # sets of a node, about, whose most frequent tokens tell what is central
 COLUMNS_AT_ONCE = 1 << 13
 
 _SEEDS = np.random.default_rng(17).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
@@ -98,47 +106,81 @@ def _token(key: Column, k: int) -> Column:
     return F.get("tokens", F.pmod(F.xxhash64(key, F.lit(k)), F.lit(TOKENS)).cast("int"))
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """Members of the nodes to compare: ``node`` and ``set_id``, no more than ``NODE_SETS`` and a leader each."""
+def _common(tokens: str, others: str) -> Column:
+    return F.expr(f"size(filter(zip_with({tokens}, {others}, (x, y) -> x = y), same -> same))")
+
+
+def _around_centres(inside: DataFrame) -> DataFrame:
+    """Sets of large nodes that may be similar to their node's most central set: ``centre`` and ``set_id``."""
+    sampled = inside.where(F.pmod(F.xxhash64("set_id", "node"), F.col("size")) < CENTRE_SAMPLE)
+    usual = sampled.groupBy("node").agg(F.array(*[F.mode(F.col("tokens")[k], True) for k in range(TOKENS)]).alias("usual"))
+    nearest = F.max_by(F.struct("set_id", "tokens"), F.struct(_common("tokens", "usual"), "set_id"))
+    centres = stage_result(inside.join(usual, "node").groupBy("node").agg(nearest.alias("centre")), "centres")
+    near = inside.join(centres, "node").where(_common("tokens", "centre.tokens") >= LIKE_CENTRE)
+    return stage_result(near.select(F.col("centre.set_id").alias("centre"), "set_id").distinct(), "around_centres")
+
+
+def _centre_nodes(around: DataFrame) -> DataFrame:
+    """Nodes of about ``NODE_SETS`` sets and the centre that each is compared with."""
+    around = around.distinct()
+    parts = around.groupBy("centre").agg(F.ceil(F.count("*") / NODE_SETS).alias("parts"))
+    part = F.pmod(F.xxhash64("set_id", "centre"), F.col("parts"))
+    dealt = around.join(parts, "centre").select(F.xxhash64("centre", part, F.lit("centre")).alias("node"), "set_id")
+    numbers = parts.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return dealt.unionByName(numbers.select(F.xxhash64("centre", "part", F.lit("centre")).alias("node"), F.col("centre").alias("set_id")))
+
+
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Members (``node`` and ``set_id``) of the nodes to compare, and of those that stay too large for one go."""
     paths = [
         F.xxhash64(F.lit(t), *[F.col("tokens")[(FIRST_STEPS * t + i) % TOKENS] for i in range(FIRST_STEPS)]) for t in range(TREES)
     ]
     members = sets.select("set_id", F.explode(F.array(*paths)).alias("node"))
-    found = []
+    found, around, left = [], [], None
     for level in range(LEVELS + 1):
         sizes = stage_result(
-            members.groupBy("node")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.min("set_id").alias("leader"))
-            .where("size > 1"),
+            members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members")).where("size > 1"),
             "node_sizes",
         )
         # Trees often find the same sets together; one such node is enough.
-        small = sizes.where(F.col("size") <= NODE_SETS).groupBy("size", "members", "leader").agg(F.min("node").alias("node"))
-        found.append(members.join(small.select("node"), "node").select("node", "set_id"))
+        once = sizes.groupBy("size", "members").agg(F.min("node").alias("node"))
+        found.append(members.join(once.where(F.col("size") <= NODE_SETS).select("node"), "node").select("node", "set_id"))
         large = sizes.where(F.col("size") > NODE_SETS)
         if large.isEmpty():
             break
-        inside = members.join(large, "node")
+        inside = members.join(large.select("node", "size"), "node").join(sets.select("set_id", "tokens"), "set_id")
+        around.append(_around_centres(inside))
         if level == LEVELS:
-            # What stays together on so long a path is alike; each part is compared with the same leader.
-            parts = F.ceil(F.col("size") / NODE_SETS)
-            part = F.xxhash64("node", F.pmod(F.xxhash64("set_id", "node"), parts))
-            leaders = large.select(F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "node", "leader")
-            found.append(inside.select(part.alias("node"), "set_id"))
-            found.append(leaders.select(F.xxhash64("node", "part").alias("node"), F.col("leader").alias("set_id")))
+            left = members.join(once.where(F.col("size") > NODE_SETS).select("node"), "node").select("node", "set_id")
             break
         node = F.col("node")
         again = F.pmod(F.xxhash64(node, F.lit(-1)), F.lit(10_000)) < int(10_000 * BRANCH_AGAIN)
         branches = [F.xxhash64(node, F.lit(b), _token(node, 2 * b), _token(node, 2 * b + 1)) for b in range(2)]
         children = F.when(again, F.array(*branches)).otherwise(F.array(branches[0]))
-        members = stage_result(
-            inside.select("node", "set_id").join(sets.select("set_id", "tokens"), "set_id").select("set_id", F.explode(children).alias("node")),
-            "branched_members",
-        )
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.unionByName(more)
-    return nodes.distinct()
+        members = stage_result(inside.select("set_id", F.explode(children).alias("node")), "branched_members")
+    if around:
+        found.append(_centre_nodes(reduce(DataFrame.unionByName, around)))
+    return reduce(DataFrame.unionByName, found).distinct(), left
+
+
+def _apart(left: DataFrame, group: DataFrame) -> DataFrame:
+    """Nodes in which every two sets of a large node meet that links don't connect yet.
+
+    In each large node the sets outside its largest group are dealt into
+    parts, and so are those inside.  Each part of the first kind meets every part.
+    """
+    grouped = left.join(group, left["set_id"] == group["id"], "left").select("node", "set_id", F.coalesce("least", "set_id").alias("group"))
+    groups = grouped.groupBy("node", "group").agg(F.count("*").alias("size"))
+    main = groups.groupBy("node").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("inner"), F.sum("size").alias("all"))
+    counts = main.where("all > inner").select(
+        "node", "main", F.ceil((F.col("all") - F.col("inner")) / NODE_SETS).alias("outer_parts"), F.ceil(F.col("inner") / NODE_SETS).alias("inner_parts")
+    )
+    spread = F.xxhash64("set_id", "node")
+    outside = F.col("group") != F.col("main")
+    part = F.when(outside, F.pmod(spread, F.col("outer_parts"))).otherwise(F.col("outer_parts") + F.pmod(spread, F.col("inner_parts")))
+    met = F.col("outer_parts") + F.when(outside, F.col("inner_parts")).otherwise(0)
+    pairs = grouped.join(counts, "node").select("node", "set_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
+    return pairs.select(F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "set_id")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -181,11 +223,19 @@ def group_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
         .select("set_id", "one.*"),
         "distinct_sets",
     )
-    members = _nodes(sets).join(sets.drop("tokens"), "set_id")
-    same = members["doc_id"].eqNullSafe(texts["doc_id"]) & (members["text_id"] == texts["text_id"])
-    compared = members.join(texts, same).select("node", "set_id", "text")
-    links = compared.groupBy("node").applyInArrow(lambda rows: _compare(rows, size), "a bigint, b bigint")
-    group = connected(links)
+
+    def links(nodes: DataFrame) -> DataFrame:
+        members = nodes.join(sets.drop("tokens"), "set_id")
+        same = members["doc_id"].eqNullSafe(texts["doc_id"]) & (members["text_id"] == texts["text_id"])
+        compared = members.join(texts, same).select("node", "set_id", "text")
+        return compared.groupBy("node").applyInArrow(lambda rows: _compare(rows, size), "a bigint, b bigint")
+
+    nodes, left = _nodes(sets)
+    group = connected(links(nodes))
+    if left is not None:
+        apart = stage_result(_apart(left, group), "sets_apart")
+        if not apart.isEmpty():
+            group = connected(links(apart).unionByName(group.select(F.col("id").alias("a"), F.col("least").alias("b"))))
     placed = rows.drop("tokens").join(group, rows["set_id"] == group["id"], "left")
     placed = placed.withColumn("_group", F.coalesce("least", "set_id")).drop("id", "least", "set_id")
     full, empty = placed.where("n_shingles > 0"), placed.where("n_shingles = 0")

@@ -73,6 +73,20 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert group_near_duplicates(empty).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_join_it(spark):
+    # Made-up words: 4,000 copies with a few words changed, 82 to 87 percent like the first text.
+    dice = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+    texts = [original]
+    for k in range(4_000):
+        copy = list(original)
+        for at in dice.sample(range(4, 396, 8), 7 + k % 4):
+            copy[at] = f"c{k}x{at}"
+        texts.append(copy)
+    stars = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(8)
+    assert group_near_duplicates(stars, 4).where("component_id != 0").count() == 0
+
+
 @pytest.mark.parametrize("many_runs", [1, passages.MANY_RUNS])
 def test_repeated_passages_match_a_scan_of_all_strings(docs, empty, many_runs, monkeypatch):
     monkeypatch.setattr(passages, "MANY_RUNS", many_runs)
