@@ -1,8 +1,8 @@
-"""Removal of boilerplate lines: those on many sites, among ever different neighbours.
+"""Removal of boilerplate lines: those on many sites, in as many different texts.
 
-A HyperLogLog sketch per line counts its sites; sketches merge in the
+HyperLogLog sketches per line count its sites and texts; sketches merge in the
 aggregation, so a line on every page of the web costs one small row a task.
-Where the estimate is near the threshold the sites are counted exactly.
+Where an estimate is near the threshold both are counted exactly.
 """
 
 from __future__ import annotations
@@ -11,54 +11,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SITES = 5
-MIN_CHARS = 12
 SKETCH_BITS = 9
 NEAR = 0.25  # estimates this far from the threshold are settled by exact counts
-OWN_SETTING = 0.2  # least share of differing neighbours among a line's documents
 
 
 def _line_hashes(text: str) -> str:
-    return f"transform(split({text}, '\\n'), l -> if(length(trim(l)) >= {MIN_CHARS}, xxhash64(trim(l)), 0L))"
+    return f"transform(filter(transform(split({text}, '\\n'), l -> trim(l)), l -> l != ''), l -> xxhash64(l))"
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines found on at least ``min_sites`` sites, with the smallest ``doc_id`` that has each.
 
-    Lines of under ``MIN_CHARS`` characters don't count, nor do rows without a
-    site.  A line that keeps the same neighbours belongs to copies of one
-    document and is left to the removal of near duplicates.
+    Blank lines don't count, nor do rows without a site.  A line must also be
+    in ``min_sites`` different texts: one that only comes with copies of a few
+    texts is left to the removal of near duplicates.
     """
-    lines = (
-        docs.select("doc_id", F.col(site).alias("site"), F.expr(_line_hashes("text")).alias("h"))
-        .selectExpr(
-            "doc_id",
-            "site",
-            "explode(array_distinct(filter(transform(h, (x, i) -> "
-            "struct(x as line, xxhash64(if(i > 0, h[i - 1], 1L), coalesce(get(h, i + 1), 1L)) as around)), p -> p.line != 0))) as p",
-        )
-        .select("doc_id", "site", "p.line", "p.around")
+    lines = docs.select(
+        "doc_id",
+        F.col(site).alias("site"),
+        F.when(F.col(site).isNotNull(), F.xxhash64("text")).alias("text_id"),
+        F.explode(F.expr(f"array_distinct({_line_hashes('text')})")).alias("line"),
     )
     sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("around", SKETCH_BITS)).alias("settings"),
-        F.count("*").alias("found"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("text_id", SKETCH_BITS)).alias("texts"),
         F.min("doc_id").alias("keeper"),
     )
-    wide = sketched.where(
-        (F.col("sites") >= (1 - NEAR) * min_sites)
-        & (F.col("settings") >= (1 - NEAR) * min_sites)
-        & (F.col("settings") >= OWN_SETTING * F.col("found"))
-    )
-    near = wide.where(F.col("sites") <= (1 + NEAR) * min_sites)
+    fewer = F.least("sites", "texts")
+    wide = sketched.where(fewer >= (1 - NEAR) * min_sites)
+    near = wide.where(fewer <= (1 + NEAR) * min_sites)
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
-        .groupBy("line", "site")
-        .agg(F.min("doc_id").alias("keeper"))
         .groupBy("line")
-        .agg(F.count("site").alias("sites"), F.min("keeper").alias("keeper"))
-        .where(F.col("sites") >= min_sites)
+        .agg(F.count_distinct("site").alias("sites"), F.count_distinct("text_id").alias("texts"), F.min("doc_id").alias("keeper"))
+        .where(fewer >= min_sites)
     )
-    return wide.where(F.col("sites") > (1 + NEAR) * min_sites).select("line", "keeper").unionByName(exact.select("line", "keeper"))
+    return wide.where(fewer > (1 + NEAR) * min_sites).select("line", "keeper").unionByName(exact.select("line", "keeper"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -80,11 +68,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     names = kept.columns
     lines = F.split("text", "\n")
     clean = F.expr(
-        f"if(_drop is null, text, array_join(filter(split(text, '\\n'), l -> length(trim(l)) < {MIN_CHARS} "
+        "if(_drop is null, text, array_join(filter(split(text, '\\n'), l -> trim(l) = '' "
         "or not array_contains(_drop, xxhash64(trim(l)))), '\\n'))"
     )
     gone = F.expr(
-        f"if(_drop is null, 0, size(filter(split(text, '\\n'), l -> length(trim(l)) >= {MIN_CHARS} "
+        "if(_drop is null, 0, size(filter(split(text, '\\n'), l -> trim(l) != '' "
         "and array_contains(_drop, xxhash64(trim(l))))))"
     )
     return (

@@ -151,6 +151,17 @@ def test_boilerplate_lines_go_but_for_their_first_document(spark, empty):
     assert remove_boilerplate(empty).count() == 0
 
 
+def test_shared_lines_go_whatever_stands_around_them(spark):
+    # Made-up pages: a notice between blank lines, a menu that never changes, and one page copied to many sites.
+    menu = "Home\nAll our products\nContact and imprint"
+    rows = [(i, f"{menu}\nown text of page {i}\n\nAll rights reserved.\n", f"s{min(i, 7)}") for i in range(60)]
+    rows += [(100 + i, "a page that was copied\nas a whole", f"s{i}") for i in range(9)]
+    found = {r.doc_id: r for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert found[0].text == rows[0][1] and found[0].n_removed == 0
+    assert all(found[i].text == f"own text of page {i}\n\n" and found[i].n_removed == 4 for i in range(1, 60))
+    assert all(found[100 + i].n_removed == 0 for i in range(9))
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     points = np.random.default_rng(1).standard_normal((1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, points[7].tolist())]
