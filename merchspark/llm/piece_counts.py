@@ -9,13 +9,16 @@ of pieces that gives it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from .texts import TextSlice, kept_in_worker, with_columns
+from .texts import TextSlice, kept_in_worker, text_slices, with_columns
 
 SPACE = "▁"  # stands for a space in vocabularies
 UNKNOWN_PENALTY = 10.0
@@ -94,6 +97,36 @@ def read_pieces(model: bytes) -> tuple[dict[str, float], bool]:
     return {pieces.id_to_piece(i): pieces.get_score(i) for i in ids if not special[i]}, any(map(pieces.is_byte, ids))
 
 
+def estimate_scores(docs: DataFrame, model: bytes) -> dict[str, float]:
+    """Log-probabilities of a SentencePiece model's ordinary pieces, from how often it uses each in all texts.
+
+    For vocabularies made by merging pairs: their own scores are ranks of
+    merges, whose sum says nothing about a cut.  Each piece counts once more
+    than it is found, so that none is impossible.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = kept_in_worker(shared, lambda value: SentencePieceProcessor(model_proto=value))
+        found = np.zeros(processor.get_piece_size(), dtype=np.int64)
+        for part in text_slices(batches):
+            strings = Counter(s for t in part.rows.column("text").to_pylist() if t for s in re.findall(" +[^ ]*", " " + t))
+            cuts = processor.encode([s[1:] for s in strings])  # the model puts a space in front
+            times = np.repeat(np.fromiter(strings.values(), np.int64, len(strings)), [len(c) for c in cuts])
+            np.add.at(found, np.array([i for c in cuts for i in c], dtype=np.int64), times)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["id", "times"])
+
+    pieces = SentencePieceProcessor(model_proto=model)
+    counts = docs.select("text").mapInArrow(run, "id bigint, times bigint").groupBy("id").agg(F.sum("times").alias("times"))
+    times = {pieces.id_to_piece(r.id): r.times for r in counts.collect()}
+    ordinary = {piece: times.get(piece, 0) + 1 for piece in read_pieces(model)[0]}
+    total = sum(ordinary.values())
+    return {piece: float(np.log(n / total)) for piece, n in ordinary.items()}
+
+
 def count_pieces(docs: DataFrame, scores: dict[str, float], byte_fallback: bool = False, name: str = "n_pieces") -> DataFrame:
     """Adds the number of tokens of each whole text; a null or empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast((scores, byte_fallback))

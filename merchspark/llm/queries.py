@@ -13,7 +13,7 @@ from .lines import remove_boilerplate
 from .near_duplicates import group_near_duplicates
 from .neighbours import nearest_vectors
 from .passages import remove_repeated_passages
-from .piece_counts import count_pieces, read_pieces
+from .piece_counts import count_pieces, estimate_scores, read_pieces
 from .quality import fit_quality, score_quality
 from .secrets import find_candidates, find_secrets, fit_forest, label_by_format
 from .toxicity import fit_toxicity, score_toxicity
@@ -81,10 +81,11 @@ def token_ids(spark: SparkSession, data_dir: str, ranks: str | None = None) -> D
 
 
 def piece_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Number of vocabulary pieces of every document."""
+    """Number of vocabulary pieces of every document, in the cut that is likeliest by all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        scores, byte_fallback = read_pieces(file.read())
-    return count_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), scores, byte_fallback).drop("text")
+        pieces = file.read()
+    return count_pieces(docs, estimate_scores(docs, pieces), read_pieces(pieces)[1]).drop("text")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

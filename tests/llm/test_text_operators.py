@@ -132,6 +132,16 @@ def test_piece_counts_match_the_library(docs):
     assert count_pieces(docs, scores).where("text is null").first().n_pieces == 0
 
 
+def test_likeliest_cuts_are_about_as_short_as_the_vocabularys_own(spark, data_root):
+    from sentencepiece import SentencePieceProcessor
+
+    own = SentencePieceProcessor(model_file=queries.tokenizer_file("piece_bpe_32k.model"))
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()
+    merged = sum(len(own.encode(r.text or "")) for r in texts)
+    counted = queries.piece_counts(spark, f"{data_root}/sf0.01").agg(F.sum("n_pieces")).first()[0]
+    assert abs(counted / merged - 1) < 0.03, counted / merged
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, docs, empty):
     item = "Which of the seven lakes lies highest above the old town? The answer is the small lake in the north."
     items = spark.createDataFrame([(1, item), (2, "Another question about rivers that nobody asked here. None of them."), (3, None), (None, item)], "item_id bigint, text string")
