@@ -9,7 +9,7 @@ from ..sources.staging import stage_result
 
 
 def row_number_within(
-    df: DataFrame, partition: list[str], order: list[Column], name: str
+    df: DataFrame, partition: list[str], order: list[Column], name: str, number_type: str = "int"
 ) -> DataFrame:
     """Adds a 1-based row number within each partition in ``order``.
 
@@ -55,7 +55,7 @@ def row_number_within(
         same = same & F.col(p).eqNullSafe(F.col(f"_of_{i}"))
     return (
         spread.join(offsets, same, "left")
-        .withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int"))
+        .withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast(number_type))
         .drop("_task", "_pos", "_of_task", "_first", "_before", *[f"_of_{i}" for i in range(len(partition))])
     )
 
