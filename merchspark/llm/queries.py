@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import encode_texts, parse_ranks
+from .collocations import collocations
 from .decontaminate import find_leaks
 from .lines import remove_boilerplate
 from .near_duplicates import group_near_duplicates
@@ -109,3 +110,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations(_table(spark, data_dir, "documents"))
