@@ -134,9 +134,10 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     known = held.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("known"))
     joined = blocks.select("block", "places").join(known, "block").mapInArrow(_join_words, "pair bigint, block bigint, places array<int>")
     counted = joined.withColumn("n", F.sum(F.size("places")).over(Window.partitionBy("pair")))
-    places = stage_result(counted.where(F.col("n") >= least), "pair_places")
+    # In order of blocks the places take less room, here and on their way to their block.
+    places = stage_result(counted.where(F.col("n") >= least).sortWithinPartitions("block", "pair"), "pair_places")
 
-    longer = places.groupBy("block").applyInArrow(_join_pairs, "pair bigint, third bigint, times bigint")
+    longer = places.drop("n").groupBy("block").applyInArrow(_join_pairs, "pair bigint, third bigint, times bigint")
     triples = longer.groupBy("pair", "third").agg(F.sum("times").alias("a")).where(F.col("a") >= least)
     first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     heads = words.select(F.col("id").cast("bigint").alias("first"), "lang", F.col("word").alias("head"), F.col("n").alias("head_n"))

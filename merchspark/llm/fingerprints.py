@@ -8,19 +8,21 @@ Fingerprints of several texts merge into that of all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import Prefixes, TextSlice, with_columns
+from .texts import Prefixes, TextSlice, text_slices
 
 STRING_BYTES = 12
 ONE_IN = 16  # one hash in so many is kept
 _BELOW = (1 << 63) // ONE_IN
 
 
-def _kept_hashes(part: TextSlice) -> list[pa.Array]:
+def _kept_hashes(part: TextSlice) -> pa.ListArray:
     prefixes, firsts, ends = Prefixes(part.data), part.bounds[:-1], part.bounds[1:]
     highest = np.iinfo(np.uint64).max
     hashes = np.full(len(part.data) + 1, highest, dtype=np.uint64)
@@ -44,17 +46,29 @@ def _kept_hashes(part: TextSlice) -> list[pa.Array]:
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (kept[1:] != kept[:-1])
     bounds = np.searchsorted(owner[new], np.arange(part.size + 1)).astype(np.int32)
-    return [pa.ListArray.from_arrays(pa.array(bounds), pa.array(kept[new].view(np.int64)))]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(kept[new].view(np.int64)))
 
 
-def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Adds the fingerprint of ``text`` as ascending 63-bit hashes; a column called ``name`` is replaced.
+def add_fingerprints(docs: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
+    """Adds fingerprints as ascending 63-bit hashes, by default ``fingerprint`` of the column ``text``.
 
-    Equal texts have equal fingerprints.  A text of which no hash is low enough
-    keeps its smallest one, so only null and empty texts have none.  A long text
-    is read whole, as a slice of its own.
+    ``texts`` maps names of new columns to the columns of text that they are
+    for; columns that already have such a name are replaced.  Equal texts have
+    equal fingerprints.  A text of which no hash is low enough keeps its smallest
+    one, so only null and empty texts have none.  A long text is read whole, as a
+    slice of its own.
     """
-    return with_columns(docs, _kept_hashes, {name: "array<bigint>"}, text)
+    texts = texts or {"fingerprint": "text"}
+    names = [n for n in docs.columns if n not in texts]
+    schema = docs.select(*names, *[F.array().cast("array<bigint>").alias(n) for n in texts]).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if rows.num_rows:
+                found = [pa.concat_arrays([_kept_hashes(part) for part in text_slices([rows], text)]) for text in texts.values()]
+                yield pa.RecordBatch.from_arrays([*[rows.column(n) for n in names], *found], [*names, *texts])
+
+    return docs.mapInArrow(run, schema)
 
 
 def merged(one: Column, other: Column) -> Column:

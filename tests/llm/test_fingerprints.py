@@ -57,10 +57,9 @@ def test_containment_is_near_the_true_share(marked, texts):
 
 def test_merged_fingerprints_are_those_of_both_texts(spark):
     for one, other in [("first text that is short", "b"), ("word " * 50 + "end", "an other text of some length " * 3), ("", "x"), ("", "")]:
-        # The strings across the seam are none of either text, so a merged fingerprint may lack them.
-        rows = spark.createDataFrame([(one, other, one + other)], "one string, other string, joined string")
-        found = add_fingerprints(add_fingerprints(add_fingerprints(rows, "one", "f"), "other", "g"), "joined", "h")
-        row = found.select("f", "g", "h", merged(F.col("f"), F.col("g")).alias("m")).first()
+        rows = spark.createDataFrame([(one, other)], "one string, other string")
+        found = add_fingerprints(rows, {"f": "one", "g": "other"})
+        row = found.select("f", "g", merged(F.col("f"), F.col("g")).alias("m")).first()
         low = {v for v in row["f"] + row["g"] if v < (1 << 63) // 16}
         assert row["m"] == sorted(low or {min(row["f"] + row["g"])} if row["f"] + row["g"] else [])
 
