@@ -18,5 +18,5 @@ def stage_result(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` under a fresh folder of ``spark.checkpoint.dir`` and returns it read back."""
     spark = df.sparkSession
     path = f"{run_folder(spark, 'stages')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
