@@ -73,7 +73,8 @@ def _join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, places, known in zip(rows.column("block"), rows.column("places"), rows.column("known")):
             places = places.values.to_numpy()
             ids = np.zeros(int(places.max()) + 1, dtype=np.int64)
-            ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
+            known = known.values.to_numpy()
+            ids[known >> 32] = known & 0xFFFFFFFF
             words = ids[places]
             at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
             pairs = words[at] << 32 | words[at + 1]
@@ -131,7 +132,8 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
         row_number_within(counts, ["_all"], [F.desc("n"), F.col("lang"), F.col("word")], "id").drop("_all"), "frequent_words"
     )
 
-    known = held.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("known"))
+    both = F.shiftleft(F.col("number").cast("bigint"), 32).bitwiseOR(F.col("id"))  # in one number, as in pairs
+    known = held.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(both).alias("known"))
     joined = blocks.select("block", "places").join(known, "block").mapInArrow(_join_words, "pair bigint, block bigint, places array<int>")
     counted = joined.withColumn("n", F.sum(F.size("places")).over(Window.partitionBy("pair")))
     # In order of blocks the places take less room, here and on their way to their block.
