@@ -24,7 +24,7 @@ from ..sources.staging import stage_result
 LEAST = 10  # occurrences of a phrase that counts
 BEST = 2000  # phrases of a language that are returned
 INSIDE = 50  # percent of a phrase's occurrences that make it a mere part of a longer one
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 
 _END = b"\xff"  # stands for the end of a piece of text; no UTF-8 text has this byte
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", 10 * _END)
