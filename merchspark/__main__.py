@@ -50,15 +50,17 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from .sources.sinks import export_delimited, write_table_state
+    from .sources.staging import stages_removed
 
     spark = SparkSession.builder.appName(f"merchspark-{args.job}").getOrCreate()
     fn = registry[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-    df = fn(spark, args.data_dir, **kwargs)
-    if args.csv:
-        export_delimited(df, args.out_dir, df.columns[:2])
-    else:
-        write_table_state(df, args.out_dir)
+    with stages_removed():
+        df = fn(spark, args.data_dir, **kwargs)
+        if args.csv:
+            export_delimited(df, args.out_dir, df.columns[:2])
+        else:
+            write_table_state(df, args.out_dir)
     return 0
 
 

@@ -165,6 +165,14 @@ class UploadRules:
     max_errors: int = 10
 
 
+@dataclass(frozen=True)
+class FeedRules:
+    """How the names of files from other systems begin."""
+
+    till_lines: str = "till_resend_"
+    pickups: str = "pickup_trans_"
+
+
 @dataclass(frozen=True)
 class EnrichmentRules:
     """Group departments whose items the enrichment report describes."""
@@ -184,6 +192,7 @@ class Rules:
     purchase_orders: PurchaseOrderRules = field(default_factory=PurchaseOrderRules)
     reorder: ReorderRules = field(default_factory=ReorderRules)
     uploads: UploadRules = field(default_factory=UploadRules)
+    feeds: FeedRules = field(default_factory=FeedRules)
     enrichment: EnrichmentRules = field(default_factory=EnrichmentRules)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
-from ..plans import baskets, pricing
+from ..plans import affinity, baskets, pricing
 from ..sources.tables import RetailTables
 
 
@@ -70,3 +70,15 @@ def map_pricing_export(
     """Writes the price-floor report as a delimited file sorted by item."""
     report = pricing.map_pricing_report(_t(spark, data_dir), as_of, vendor_id)
     return pricing.export_map_pricing_report(report, out_dir)
+
+
+def item_pair_affinity(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, min_baskets: int = 5
+) -> DataFrame:
+    """Items bought together over the trailing year, with confidence and lift."""
+    return affinity.item_pair_affinity(RetailTables.at(spark, data_dir), as_of, min_baskets)
+
+
+def map_price_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold online below the minimum advertised price of the day."""
+    return pricing.map_price_breaches(RetailTables.at(spark, data_dir))

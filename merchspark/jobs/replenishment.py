@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
+from ..plans import planning
 from ..plans import replenishment as plan
 from ..sources.sinks import export_delimited
 from ..sources.tables import RetailTables
@@ -43,3 +44,13 @@ def replenishment_report(spark: SparkSession, data_dir: str, out_dir: str, as_of
     """Writes the replenishment list as a delimited file sorted by store and item."""
     df = plan.replenishment_candidates(RetailTables.at(spark, data_dir), as_of)
     return export_delimited(df, out_dir, ["store_id", "item_id"])
+
+
+def dc_stock_allocation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The main distribution centre's stock dealt to stores that run short."""
+    return planning.dc_stock_allocation(RetailTables.at(spark, data_dir), as_of)
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2016, 5, 10)) -> DataFrame:
+    """Expected store units of each item in each of the next four weeks."""
+    return planning.item_demand_forecast(RetailTables.at(spark, data_dir), as_of)

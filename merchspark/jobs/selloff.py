@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
 from ..plans import selloff
-from ..sources.staging import stage_result
+from ..sources.staging import stage_result, stages_removed
 from ..sources.tables import RetailTables
 
 
@@ -70,6 +70,7 @@ def weekly_selloff_top_ten(spark: SparkSession, data_dir: str, as_of: date = DEF
     return selloff.weekly_selloff_top_ten(RetailTables.at(spark, data_dir), as_of)
 
 
+@stages_removed()
 def weekly_selloff_reports(
     spark: SparkSession, data_dir: str, out_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> tuple[str, str]:

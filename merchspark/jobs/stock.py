@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_AS_OF
 from ..functions.measures import conform
 from ..operators.stock import stock_position
+from ..plans import reconciliation
 from ..sources.tables import RetailTables
 
 
@@ -19,3 +20,10 @@ def stock_position_at_date(spark: SparkSession, data_dir: str, day: date = DEFAU
         df,
         "store_id bigint, item_id bigint, on_hand bigint, on_order bigint, inv_value decimal(28,2), rows bigint",
     )
+
+
+def store_stock_variance(
+    spark: SparkSession, data_dir: str, start: date = date(2016, 5, 10), end: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Recorded store stock against what opening stock and all flows since then imply."""
+    return reconciliation.store_stock_variance(RetailTables.at(spark, data_dir), start, end)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
-from ..plans import advertising, vendors
+from ..plans import advertising, protection, vendors
 from ..sources.sinks import export_delimited
 from ..sources.tables import RetailTables
 
@@ -88,6 +88,11 @@ def vendor_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     return vendors.vendor_scorecard(_t(spark, data_dir), as_of)
 
 
+def price_protection_claims(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Money each vendor owes for cost cuts on stock held, over the trailing year."""
+    return protection.price_protection_claims(_t(spark, data_dir), as_of)
+
+
 def vendor_scorecard_report(spark: SparkSession, data_dir: str, out_dir: str, as_of: date = DEFAULT_AS_OF) -> str:
     """Writes the scorecard as a delimited file sorted by vendor."""
     return export_delimited(vendors.vendor_scorecard(_t(spark, data_dir), as_of), out_dir, ["vendor_id"])

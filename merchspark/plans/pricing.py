@@ -117,3 +117,32 @@ def export_map_pricing_report(report: DataFrame, path: str) -> str:
     from ..sources.sinks import export_delimited
 
     return export_delimited(report, path, ["item_id", "sdate"])
+
+
+def map_price_breaches(t: RetailTables) -> DataFrame:
+    """Items sold online below the minimum advertised price in force on the day, with what was missing.
+
+    An item's price periods come as one list, so a till line stays one row
+    however many periods overlap; the highest price of the day is its floor.
+    """
+    periods = t.map_price.groupBy("item_id").agg(F.collect_list(F.struct("sdate", "edate", "min_prc")).alias("periods"))
+    online = F.col("mkt_plc_id") != RULES.replenishment.in_store_marketplace
+    lines = t.pos_line.where(online & (F.col("is_ovrng") == "N") & (F.col("qty_sold") > 0)).select(
+        "item_id", "bus_date", "qty_sold", (F.col("net_sales_amt") + F.col("coup_amt")).alias("charged")
+    )
+    in_force = F.filter("periods", lambda p: (p["sdate"] <= F.col("bus_date")) & (F.col("bus_date") <= F.coalesce(p["edate"], F.col("bus_date"))))
+    floor = F.array_max(F.transform(in_force, lambda p: p["min_prc"])) * F.col("qty_sold")
+    priced = lines.where("charged is not null").join(periods, "item_id").withColumn("floor", floor).where("floor is not null")
+    breach = F.col("charged") < F.col("floor")
+    items = priced.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("priced_lines"),
+        F.count_if(breach).alias("breach_lines"),
+        F.sum(F.when(breach, F.col("qty_sold"))).alias("breach_units"),
+        F.sum(F.when(breach, F.col("floor") - F.col("charged"))).alias("shortfall"),
+    )
+    named = items.where("breach_lines > 0").join(t.merch_item.select("item_id", "buy_vendor_id", "title"), "item_id", "left")
+    return conform(
+        named,
+        "item_id bigint, buy_vendor_id bigint, title string, priced_lines bigint, breach_lines bigint, "
+        "breach_units bigint, shortfall decimal(38,2)",
+    )

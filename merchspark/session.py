@@ -90,11 +90,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     used until then.
     """
     path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    atexit.register(_remove_folder, spark, path)
+    atexit.register(remove_folder, spark, path)
     return path
 
 
-def _remove_folder(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``run_folder`` gave; one that is gone is no error."""
     jvm = spark.sparkContext._gateway.jvm
     try:
         folder = jvm.org.apache.hadoop.fs.Path(path)

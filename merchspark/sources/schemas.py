@@ -76,6 +76,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("claims", T.ArrayType(CLAIM, True)), ("funds", T.ArrayType(FUND, True)),
     ),
     "upload_line": _struct(("file_name", S), ("line_no", I), ("line", S)),
+    "vendor_cost_change": _struct(
+        ("change_id", L), ("item_id", L), ("effective_date", D), ("old_cost", MONEY), ("new_cost", MONEY),
+    ),
+    "feed_line": _struct(("line_id", L), ("file_name", S), ("line_no", I), ("line", S)),
 }
 
 TABLES = tuple(SCHEMAS)

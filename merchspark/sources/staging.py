@@ -9,14 +9,45 @@ re-read rather than a recomputation of the whole lineage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from ..session import run_folder
+from ..session import remove_folder, run_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_BLOCKS: list[list[DataFrame]] = []
 
 
 def stage_result(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` under a fresh folder of ``spark.checkpoint.dir`` and returns it read back."""
     spark = df.sparkSession
-    path = f"{run_folder(spark, 'stages')}/{name}"
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = run_folder(spark, "stages")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
+    staged = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    _FOLDERS[staged] = folder
+    for block in _BLOCKS[-1:]:
+        block.append(staged)
+    return staged
+
+
+def drop_stage(staged: DataFrame) -> None:
+    """Removes the files of a staged result that nothing will read again."""
+    remove_folder(staged.sparkSession, _FOLDERS.pop(staged))
+
+
+@contextmanager
+def stages_removed() -> Iterator[None]:
+    """Removes at its end what was staged within it, for runs that have written all their results by then.
+
+    Without it, staged results stay until this Python process ends.
+    """
+    _BLOCKS.append([])
+    try:
+        yield
+    finally:
+        for staged in _BLOCKS.pop():
+            if staged in _FOLDERS:
+                drop_stage(staged)

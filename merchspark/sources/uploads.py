@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import as_integer, field, strip_line
+from ..functions.text import as_integer, as_number, field, strip_line
 
 
 log = logging.getLogger(__name__)
@@ -105,8 +105,32 @@ def parse_item_list(lines: DataFrame, header_lines: int = 1) -> DataFrame:
 
 
 def parse_reservation_pickups(lines: DataFrame, header_lines: int = 1) -> DataFrame:
-    """Tolerant parse of a file of transactions and their pickup numbers."""
-    return parse_keys(lines, ["pos_trans_id", "resv_pickup_no"], header_lines)
+    """Tolerant parse of exported files of the transactions and stores that collected a reservation.
+
+    Each file begins with a header, which is skipped.  Fields are stripped of
+    spaces and carriage returns, and a missing or empty one is null.  A line of
+    more than two fields is ``extra_field``, one with anything but 64-bit
+    integers ``bad_value``; both keep their text and have no values.
+    """
+    fields = F.split("line", ",", -1)
+    texts = [F.coalesce(strip_line(F.get(fields, F.lit(i))), F.lit("")) for i in range(2)]
+    trans, store = (as_number(text, "bigint") for text in texts)
+    good = ((texts[0] == "") | trans.isNotNull()) & ((texts[1] == "") | store.isNotNull())
+    status = F.when(F.size(fields) > 2, "extra_field").when(good, "ok").otherwise("bad_value")
+    return lines.where(F.col("line_no") > header_lines).select(
+        "file_name",
+        "line_no",
+        "line",
+        F.when(status == "ok", trans).alias("pos_trans_id"),
+        F.when(status == "ok", store).alias("store_id"),
+        status.alias("status"),
+    )
+
+
+def refused_files(lines: DataFrame, max_errors: int) -> DataFrame:
+    """Files whose rejected lines reach the error budget: ``file_name`` and ``rejected``."""
+    rejected = lines.where("status != 'ok'").groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    return rejected.where(F.col("rejected") >= max_errors)
 
 
 def load_item_list(upload_line: DataFrame, file_name: str, max_errors: int) -> DataFrame:

@@ -42,12 +42,14 @@ def test_item_list_statuses(spark):
     }
 
 
-def test_pickup_files_have_two_keys_and_pad_short_rows(spark):
-    # Made-up upload.
-    lines = _lines(spark, ["trans,pickup", "1, 20 ", "3", "4,x", "5,6,7", ",8"])
-    got = {r["line_no"]: (r["pos_trans_id"], r["resv_pickup_no"], r["status"]) for r in rows_of(parse_reservation_pickups(lines))}
+def test_pickup_files_name_transaction_and_store_and_pad_short_rows(spark):
+    # Made-up export.
+    values = ["trans,store", "1, 20 ", "3", "4,x", "5,6,7", ",8", "+9,1"]
+    lines = frame(spark, "feed_line", [dict(file_name="f.csv", line_no=i + 1, line=v) for i, v in enumerate(values)])
+    got = {r["line_no"]: (r["pos_trans_id"], r["store_id"], r["status"]) for r in rows_of(parse_reservation_pickups(lines))}
     assert got == {
         2: (1, 20, "ok"), 3: (3, None, "ok"), 4: (None, None, "bad_value"), 5: (None, None, "extra_field"), 6: (None, 8, "ok"),
+        7: (None, None, "bad_value"),
     }
 
 
