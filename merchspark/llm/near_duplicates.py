@@ -1,39 +1,38 @@
 """Groups of near-duplicate texts, by chosen paths through minwise tokens.
 
-Texts are sets of word shingles.  A tree sends each set down paths that are
+Texts are sets of word shingles.  A tree sends each set down a path that is
 chosen by its smallest tokens under a few hash functions, so similar sets tend
-to end in the same node.  Nodes of many sets branch further; in small ones
-every pair is compared on the full sets.  Several independent trees make up
-for the links that one tree misses.  Linked texts form groups.
+to end in the same node.  Within a node all sets are compared by their tokens,
+and on the full sets where these leave it open.  Several independent trees make
+up for the links that one tree misses.  Linked texts form groups.
 
-Many copies of one text can resemble it but not each other.  So every set of a
-large node is also compared with the node's most central one.  Where a node
-stays large to the end, all pairs that these links leave apart are compared.
+A text with many copies would need many full comparisons, so groups grow in
+rounds.  At first each set is only compared with the most central one that it
+resembles.  Sets that are then still apart are compared with all they resemble.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.staging import stage_result
+from ..sources.staging import drop_stage, stage_result
 from .decontaminate import shingles
 from .texts import TextSlice, mixed, text_slices, with_columns, words
 
 SIMILARITY = 80  # least share of common shingles, in percent
 WORDS = 5
-TREES = 12
-FIRST_STEPS = 3  # tokens that choose a path before sizes are looked at
-LEVELS = 4  # times that a large node branches again, by two tokens each
-BRANCH_AGAIN = 0.5625  # chance of a second branch; makes up for links of the least similarity that the first loses
-NODE_SETS = 100  # most sets that are compared with one another in one go
-TOKENS = 48
-LIKE_CENTRE = TOKENS // 2  # least common tokens with a centre; similar sets have fewer about once in a million
-CENTRE_SAMPLE = 64  # sets of a node, about, whose most frequent tokens tell what is central
+TREES = 20
+STEPS = 3  # tokens that choose a path; a link of the least similarity is missed by all trees once in 1.7 million
+TOKENS = TREES * STEPS
+LIKE = 32  # least common tokens of two sets that are compared in full; similar sets have fewer about once in a million
+FIRST_TREES = 3  # trees that most links are found with
+NODE_SETS = 2048  # most sets whose tokens are compared with one another in one go
+BLOCK_SETS = 100  # most sets of a kind that are compared in full in one go
 COLUMNS_AT_ONCE = 1 << 13
 
 _SEEDS = np.random.default_rng(17).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
@@ -102,85 +101,80 @@ def _compare(rows: pa.Table, size: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[moved], pa.int64()), "b": pa.array(least[moved], pa.int64())})
 
 
-def _token(key: Column, k: int) -> Column:
-    return F.get("tokens", F.pmod(F.xxhash64(key, F.lit(k)), F.lit(TOKENS)).cast("int"))
-
-
-def _common(tokens: str, others: str) -> Column:
-    return F.expr(f"size(filter(zip_with({tokens}, {others}, (x, y) -> x = y), same -> same))")
-
-
-def _around_centres(inside: DataFrame) -> DataFrame:
-    """Sets of large nodes that may be similar to their node's most central set: ``centre`` and ``set_id``."""
-    sampled = inside.where(F.pmod(F.xxhash64("set_id", "node"), F.col("size")) < CENTRE_SAMPLE)
-    usual = sampled.groupBy("node").agg(F.array(*[F.mode(F.col("tokens")[k], True) for k in range(TOKENS)]).alias("usual"))
-    nearest = F.max_by(F.struct("set_id", "tokens"), F.struct(_common("tokens", "usual"), "set_id"))
-    centres = stage_result(inside.join(usual, "node").groupBy("node").agg(nearest.alias("centre")), "centres")
-    near = inside.join(centres, "node").where(_common("tokens", "centre.tokens") >= LIKE_CENTRE)
-    return stage_result(near.select(F.col("centre.set_id").alias("centre"), "set_id").distinct(), "around_centres")
-
-
-def _centre_nodes(around: DataFrame) -> DataFrame:
-    """Nodes of about ``NODE_SETS`` sets and the centre that each is compared with."""
-    around = around.distinct()
-    parts = around.groupBy("centre").agg(F.ceil(F.count("*") / NODE_SETS).alias("parts"))
-    part = F.pmod(F.xxhash64("set_id", "centre"), F.col("parts"))
-    dealt = around.join(parts, "centre").select(F.xxhash64("centre", part, F.lit("centre")).alias("node"), "set_id")
-    numbers = parts.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    return dealt.unionByName(numbers.select(F.xxhash64("centre", "part", F.lit("centre")).alias("node"), F.col("centre").alias("set_id")))
-
-
-def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Members (``node`` and ``set_id``) of the nodes to compare, and of those that stay too large for one go."""
-    paths = [
-        F.xxhash64(F.lit(t), *[F.col("tokens")[(FIRST_STEPS * t + i) % TOKENS] for i in range(FIRST_STEPS)]) for t in range(TREES)
-    ]
-    members = sets.select("set_id", F.explode(F.array(*paths)).alias("node"))
-    found, around, left = [], [], None
-    for level in range(LEVELS + 1):
-        sizes = stage_result(
-            members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members")).where("size > 1"),
-            "node_sizes",
-        )
-        # Trees often find the same sets together; one such node is enough.
-        once = sizes.groupBy("size", "members").agg(F.min("node").alias("node"))
-        found.append(members.join(once.where(F.col("size") <= NODE_SETS).select("node"), "node").select("node", "set_id"))
-        large = sizes.where(F.col("size") > NODE_SETS)
-        if large.isEmpty():
-            break
-        inside = members.join(large.select("node", "size"), "node").join(sets.select("set_id", "tokens"), "set_id")
-        around.append(_around_centres(inside))
-        if level == LEVELS:
-            left = members.join(once.where(F.col("size") > NODE_SETS).select("node"), "node").select("node", "set_id")
-            break
-        node = F.col("node")
-        again = F.pmod(F.xxhash64(node, F.lit(-1)), F.lit(10_000)) < int(10_000 * BRANCH_AGAIN)
-        branches = [F.xxhash64(node, F.lit(b), _token(node, 2 * b), _token(node, 2 * b + 1)) for b in range(2)]
-        children = F.when(again, F.array(*branches)).otherwise(F.array(branches[0]))
-        members = stage_result(inside.select("set_id", F.explode(children).alias("node")), "branched_members")
-    if around:
-        found.append(_centre_nodes(reduce(DataFrame.unionByName, around)))
-    return reduce(DataFrame.unionByName, found).distinct(), left
+def _alike(tokens: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens every two sets have in common, and whether a tree before ``tree`` brings them together too."""
+    common = np.zeros((len(tokens), len(tokens)), dtype=np.uint8)
+    before = np.zeros(common.shape, dtype=bool)
+    rows = max(1, (1 << 22) // tokens.size)
+    for at in range(0, len(tokens), rows):
+        same = tokens[at : at + rows, None] == tokens[None]
+        common[at : at + rows] = same.sum(axis=2, dtype=np.uint8)
+        for t in range(tree):
+            before[at : at + rows] |= same[:, :, STEPS * t : STEPS * (t + 1)].all(axis=2)
+    return common, before
+
+
+def _around_centres(common: np.ndarray, alike: np.ndarray) -> Iterator[np.ndarray]:
+    """Blocks in which each set meets one that it resembles, the most central ones first."""
+    left = np.ones(len(common), dtype=bool)
+    for centre in np.argsort(-common.sum(axis=1, dtype=np.int64), kind="stable"):
+        near = np.flatnonzero(alike[centre] & left)
+        left[near] = False
+        left[centre] &= not len(near)
+        for at in range(0, len(near), BLOCK_SETS):
+            yield np.append(near[at : at + BLOCK_SETS], centre)
+
+
+def _all_alike(alike: np.ndarray) -> Iterator[np.ndarray]:
+    """Blocks in which every two sets meet that resemble one another."""
+    some = np.flatnonzero(alike.any(axis=1))
+    parts = [some[at : at + BLOCK_SETS] for at in range(0, len(some), BLOCK_SETS)]
+    for i, one in enumerate(parts):
+        for other in parts[i:]:
+            pairs = alike[np.ix_(one, other)]
+            if pairs.any():
+                yield np.union1d(one[pairs.any(axis=1)], other[pairs.any(axis=0)])
+
+
+def _choose_blocks(rows: pa.Table, thorough: bool) -> pa.Table:
+    """Blocks of sets to compare in full, chosen by the tokens of one node's sets."""
+    ids, groups = (rows.column(n).to_numpy() for n in ("set_id", "group"))
+    tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().reshape(len(ids), TOKENS)
+    common, before = _alike(tokens, rows.column("tree")[0].as_py() if thorough else 0)
+    alike = (common >= LIKE) & (groups[:, None] != groups) & ~before
+    blocks = list(_all_alike(alike) if thorough else _around_centres(common, alike))
+    node = rows.column("node")[0].as_py()
+    return pa.table(
+        {
+            "node": np.full(sum(map(len, blocks)), node, dtype=np.int64),
+            "block": np.repeat(np.arange(len(blocks)), [len(b) for b in blocks]),
+            "set_id": ids[np.concatenate(blocks)] if blocks else ids[:0],
+        }
+    )
 
 
-def _apart(left: DataFrame, group: DataFrame) -> DataFrame:
-    """Nodes in which every two sets of a large node meet that links don't connect yet.
+def _dealt(members: DataFrame, thorough: bool) -> DataFrame:
+    """Members of all nodes that hold sets of several groups, with nodes too large for one go dealt into parts.
 
-    In each large node the sets outside its largest group are dealt into
-    parts, and so are those inside.  Each part of the first kind meets every part.
+    When ``thorough``, each set outside a node's largest group still meets all
+    others: those sets go to several parts, and the largest group's to few.
     """
-    grouped = left.join(group, left["set_id"] == group["id"], "left").select("node", "set_id", F.coalesce("least", "set_id").alias("group"))
-    groups = grouped.groupBy("node", "group").agg(F.count("*").alias("size"))
-    main = groups.groupBy("node").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("inner"), F.sum("size").alias("all"))
-    counts = main.where("all > inner").select(
-        "node", "main", F.ceil((F.col("all") - F.col("inner")) / NODE_SETS).alias("outer_parts"), F.ceil(F.col("inner") / NODE_SETS).alias("inner_parts")
-    )
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = members.join(sizes.where("least < most").select("node", "size"), "node")
+    small, large = mixed.where(F.col("size") <= NODE_SETS).drop("size"), mixed.where(F.col("size") > NODE_SETS)
     spread = F.xxhash64("set_id", "node")
+    if not thorough:
+        part = F.pmod(spread, F.ceil(F.col("size") / NODE_SETS))
+        return small.unionByName(large.withColumn("node", F.xxhash64("node", part)).drop("size"))
+    groups = large.groupBy("node", "group").agg(F.count("*").alias("size"))
+    main = groups.groupBy("node").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("inner"), F.sum("size").alias("all"))
+    counts = main.select("node", "main", F.ceil((F.col("all") - F.col("inner")) / NODE_SETS).alias("outer_parts"), F.ceil(F.col("inner") / NODE_SETS).alias("inner_parts"))
     outside = F.col("group") != F.col("main")
     part = F.when(outside, F.pmod(spread, F.col("outer_parts"))).otherwise(F.col("outer_parts") + F.pmod(spread, F.col("inner_parts")))
     met = F.col("outer_parts") + F.when(outside, F.col("inner_parts")).otherwise(0)
-    pairs = grouped.join(counts, "node").select("node", "set_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
-    return pairs.select(F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "set_id")
+    pairs = large.drop("size").join(counts, "node").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+    parts = pairs.withColumn("node", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")))
+    return small.unionByName(parts.select(*small.columns))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -197,7 +191,8 @@ def connected(links: DataFrame) -> DataFrame:
         down = up.groupBy("a").agg(F.min("b").alias("least"))
         across = up.join(down, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         own = down.select("a", F.col("least").alias("b"))
-        links = stage_result(across.unionByName(own).where("a != b").distinct(), "links")
+        replaced, links = links, stage_result(across.unionByName(own).where("a != b").distinct(), "links")
+        drop_stage(replaced)
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))
@@ -224,18 +219,32 @@ def group_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
         "distinct_sets",
     )
 
-    def links(nodes: DataFrame) -> DataFrame:
-        members = nodes.join(sets.drop("tokens"), "set_id")
-        same = members["doc_id"].eqNullSafe(texts["doc_id"]) & (members["text_id"] == texts["text_id"])
-        compared = members.join(texts, same).select("node", "set_id", "text")
-        return compared.groupBy("node").applyInArrow(lambda rows: _compare(rows, size), "a bigint, b bigint")
-
-    nodes, left = _nodes(sets)
-    group = connected(links(nodes))
-    if left is not None:
-        apart = stage_result(_apart(left, group), "sets_apart")
-        if not apart.isEmpty():
-            group = connected(links(apart).unionByName(group.select(F.col("id").alias("a"), F.col("least").alias("b"))))
+    paths = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *[F.col("tokens")[STEPS * t + i] for i in range(STEPS)]).alias("node")) for t in range(TREES)]
+    every = stage_result(sets.select("set_id", F.inline(F.array(*paths))), "tree_members")
+    shared = every.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    members = stage_result(every.join(shared.select("node"), "node", "left_semi"), "shared_nodes")
+    drop_stage(every)
+
+    def links(trees: int, group: DataFrame | None, thorough: bool) -> DataFrame:
+        """Links between sets that ``group`` leaves apart, found with some of the trees."""
+        known = members.where(F.col("tree") < trees)
+        if group is None:
+            grouped = known.withColumn("group", F.col("set_id"))
+        else:
+            grouped = known.join(group, known["set_id"] == group["id"], "left").select(*known.columns, F.coalesce("least", "set_id").alias("group"))
+        dealt = _dealt(grouped, thorough).join(sets.select("set_id", "tokens"), "set_id")
+        blocks = dealt.groupBy("node").applyInArrow(lambda rows: _choose_blocks(rows, thorough), "node bigint, block bigint, set_id bigint")
+        chosen = stage_result(blocks.join(sets.drop("tokens"), "set_id"), "blocks")
+        same = chosen["doc_id"].eqNullSafe(texts["doc_id"]) & (chosen["text_id"] == texts["text_id"])
+        compared = chosen.join(texts, same).select("node", "block", "set_id", "text")
+        return stage_result(compared.groupBy("node", "block").applyInArrow(lambda rows: _compare(rows, size), "a bigint, b bigint"), "links")
+
+    group = None
+    for trees, thorough in [(FIRST_TREES, False), (TREES, False), (TREES, True)]:
+        found = links(trees, group, thorough)
+        if group is None or not found.isEmpty():
+            joined = found if group is None else found.unionByName(group.select(F.col("id").alias("a"), F.col("least").alias("b")))
+            group = stage_result(connected(joined), "groups")
     placed = rows.drop("tokens").join(group, rows["set_id"] == group["id"], "left")
     placed = placed.withColumn("_group", F.coalesce("least", "set_id")).drop("id", "least", "set_id")
     full, empty = placed.where("n_shingles > 0"), placed.where("n_shingles = 0")
