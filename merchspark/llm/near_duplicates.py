@@ -29,13 +29,14 @@ WORDS = 5
 TREES = 20
 STEPS = 3  # tokens that choose a path; a link of the least similarity is missed by all trees once in 1.7 million
 TOKENS = TREES * STEPS
-LIKE = 32  # least common tokens of two sets that are compared in full; similar sets have fewer about once in a million
+MARKS = 192  # more smallest tokens, of sets that share a node with others
+LIKE = 127  # least common marks of two sets that are compared in full; similar sets have fewer about once in a million
 FIRST_TREES = 3  # trees that most links are found with
 NODE_SETS = 2048  # most sets whose tokens are compared with one another in one go
 BLOCK_SETS = 100  # most sets of a kind that are compared in full in one go
 COLUMNS_AT_ONCE = 1 << 13
 
-_SEEDS = np.random.default_rng(17).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(17).integers(1, 1 << 63, TOKENS + MARKS, dtype=np.uint64) | np.uint64(1)
 
 
 def _sets(part: TextSlice, size: int) -> list[np.ndarray]:
@@ -49,19 +50,31 @@ def _identities(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mixed(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
 
 
-def _described(part: TextSlice, size: int) -> list[pa.Array]:
-    sets = _sets(part, size)
+def _smallest(sets: list[np.ndarray], seeds: np.ndarray) -> np.ndarray:
+    """The smallest 32-bit hash of each set under each seed; 0 for empty sets."""
     lengths = np.array([len(s) for s in sets])
-    tokens = np.zeros((len(sets), TOKENS), dtype=np.uint32)
+    tokens = np.zeros((len(sets), len(seeds)), dtype=np.uint32)
     some = np.flatnonzero(lengths)
     if len(some):
         joined = np.concatenate(sets)
         starts = (np.cumsum(lengths) - lengths)[some]
-        for k, seed in enumerate(_SEEDS):
+        for k, seed in enumerate(seeds):
             tokens[some, k] = np.minimum.reduceat(((joined * seed) >> np.uint64(32)).astype(np.uint32), starts)
-    ends = np.arange(0, tokens.size + 1, TOKENS, dtype=np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.view(np.int32).ravel()))
-    return [lengths, _identities(sets), lists]
+    return tokens
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
+
+
+def _described(part: TextSlice, size: int) -> list[pa.Array]:
+    sets = _sets(part, size)
+    return [np.array([len(s) for s in sets]), _identities(sets), _lists(_smallest(sets, _SEEDS[:TOKENS]).view(np.int32))]
+
+
+def _marked(part: TextSlice, size: int) -> list[pa.Array]:
+    return [_lists(_smallest(_sets(part, size), _SEEDS[TOKENS:]).astype(np.uint16).view(np.int16))]
 
 
 def _compare(rows: pa.Table, size: int) -> pa.Table:
@@ -101,16 +114,15 @@ def _compare(rows: pa.Table, size: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[moved], pa.int64()), "b": pa.array(least[moved], pa.int64())})
 
 
-def _alike(tokens: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens every two sets have in common, and whether a tree before ``tree`` brings them together too."""
-    common = np.zeros((len(tokens), len(tokens)), dtype=np.uint8)
+def _alike(marks: np.ndarray, paths: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many marks every two sets have in common, and whether a tree before ``tree`` brings them together too."""
+    common = np.zeros((len(marks), len(marks)), dtype=np.uint8)
     before = np.zeros(common.shape, dtype=bool)
-    rows = max(1, (1 << 22) // tokens.size)
-    for at in range(0, len(tokens), rows):
-        same = tokens[at : at + rows, None] == tokens[None]
-        common[at : at + rows] = same.sum(axis=2, dtype=np.uint8)
-        for t in range(tree):
-            before[at : at + rows] |= same[:, :, STEPS * t : STEPS * (t + 1)].all(axis=2)
+    rows = max(1, (1 << 22) // marks.size)
+    for at in range(0, len(marks), rows):
+        common[at : at + rows] = (marks[at : at + rows, None] == marks[None]).sum(axis=2, dtype=np.uint8)
+    for t in range(tree):
+        before |= paths[:, None, t] == paths[:, t]
     return common, before
 
 
@@ -125,9 +137,15 @@ def _around_centres(common: np.ndarray, alike: np.ndarray) -> Iterator[np.ndarra
             yield np.append(near[at : at + BLOCK_SETS], centre)
 
 
-def _all_alike(alike: np.ndarray) -> Iterator[np.ndarray]:
-    """Blocks in which every two sets meet that resemble one another."""
-    some = np.flatnonzero(alike.any(axis=1))
+def _all_alike(alike: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """Blocks in which every two sets meet that resemble one another.
+
+    Sets of one group needn't meet, so those of small groups are put together,
+    and a large group is gone through once for all of them.
+    """
+    _, which, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((which, sizes[which]))
+    some = order[alike.any(axis=1)[order]]
     parts = [some[at : at + BLOCK_SETS] for at in range(0, len(some), BLOCK_SETS)]
     for i, one in enumerate(parts):
         for other in parts[i:]:
@@ -137,12 +155,12 @@ def _all_alike(alike: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _choose_blocks(rows: pa.Table, thorough: bool) -> pa.Table:
-    """Blocks of sets to compare in full, chosen by the tokens of one node's sets."""
+    """Blocks of sets to compare in full, chosen by the marks of one node's sets."""
     ids, groups = (rows.column(n).to_numpy() for n in ("set_id", "group"))
-    tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().reshape(len(ids), TOKENS)
-    common, before = _alike(tokens, rows.column("tree")[0].as_py() if thorough else 0)
+    marks, paths = (rows.column(n).combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for n in ("marks", "paths"))
+    common, before = _alike(marks, paths, rows.column("tree")[0].as_py() if thorough else 0)
     alike = (common >= LIKE) & (groups[:, None] != groups) & ~before
-    blocks = list(_all_alike(alike) if thorough else _around_centres(common, alike))
+    blocks = list(_all_alike(alike, groups) if thorough else _around_centres(common, alike))
     node = rows.column("node")[0].as_py()
     return pa.table(
         {
@@ -219,12 +237,20 @@ def group_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
         "distinct_sets",
     )
 
-    paths = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *[F.col("tokens")[STEPS * t + i] for i in range(STEPS)]).alias("node")) for t in range(TREES)]
-    every = stage_result(sets.select("set_id", F.inline(F.array(*paths))), "tree_members")
+    nodes = [F.xxhash64(F.lit(t), *[F.col("tokens")[STEPS * t + i] for i in range(STEPS)]) for t in range(TREES)]
+    paths = F.array(*[F.struct(F.lit(t).alias("tree"), node.alias("node")) for t, node in enumerate(nodes)])
+    every = stage_result(sets.select("set_id", F.inline(paths)), "tree_members")
     shared = every.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     members = stage_result(every.join(shared.select("node"), "node", "left_semi"), "shared_nodes")
     drop_stage(every)
 
+    # Only sets that share a node go on, with their texts: all others are linked with nothing.
+    short = F.array(*[F.shiftright(node, 32).cast("int") for node in nodes]).alias("paths")
+    going = stage_result(sets.join(members.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "text_id", short), "sets_with_company")
+    same = going["doc_id"].eqNullSafe(texts["doc_id"]) & (going["text_id"] == texts["text_id"])
+    found = going.join(texts, same).select("set_id", "paths", "text").dropDuplicates(["set_id"])
+    company = stage_result(with_columns(found, lambda part: _marked(part, size), {"marks": "array<smallint>"}), "texts_with_company")
+
     def links(trees: int, group: DataFrame | None, thorough: bool) -> DataFrame:
         """Links between sets that ``group`` leaves apart, found with some of the trees."""
         known = members.where(F.col("tree") < trees)
@@ -232,11 +258,9 @@ def group_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
             grouped = known.withColumn("group", F.col("set_id"))
         else:
             grouped = known.join(group, known["set_id"] == group["id"], "left").select(*known.columns, F.coalesce("least", "set_id").alias("group"))
-        dealt = _dealt(grouped, thorough).join(sets.select("set_id", "tokens"), "set_id")
+        dealt = _dealt(grouped, thorough).join(company.select("set_id", "paths", "marks"), "set_id")
         blocks = dealt.groupBy("node").applyInArrow(lambda rows: _choose_blocks(rows, thorough), "node bigint, block bigint, set_id bigint")
-        chosen = stage_result(blocks.join(sets.drop("tokens"), "set_id"), "blocks")
-        same = chosen["doc_id"].eqNullSafe(texts["doc_id"]) & (chosen["text_id"] == texts["text_id"])
-        compared = chosen.join(texts, same).select("node", "block", "set_id", "text")
+        compared = stage_result(blocks, "blocks").join(company.select("set_id", "text"), "set_id")
         return stage_result(compared.groupBy("node", "block").applyInArrow(lambda rows: _compare(rows, size), "a bigint, b bigint"), "links")
 
     group = None

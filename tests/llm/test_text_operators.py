@@ -87,6 +87,20 @@ def test_copies_that_only_resemble_their_original_join_it(spark):
     assert group_near_duplicates(stars, 4).where("component_id != 0").count() == 0
 
 
+def template_pairs(pairs: int) -> list[tuple[int, str]]:
+    """Made-up pages that all share a template, 58 percent alike; each page and the next odd one are 80 to 82 percent alike."""
+    rows = []
+    for k in range(2 * pairs):
+        common = [f"t{i}" for i in range(263)]
+        rows.append((k, " ".join(common + [f"p{k // 2}x{i}" for i in range(60)] + [f"o{k}x{i}" for i in range(36 + k // 2 % 4)])))
+    return rows
+
+
+def test_pages_of_one_template_find_their_pairs(spark):
+    pages = spark.createDataFrame(template_pairs(400), "doc_id bigint, text string").repartition(8)
+    assert {(r.doc_id, r.component_id) for r in group_near_duplicates(pages, 4).collect()} == {(k, k - k % 2) for k in range(800)}
+
+
 @pytest.mark.parametrize("many_runs", [1, passages.MANY_RUNS])
 def test_repeated_passages_match_a_scan_of_all_strings(docs, empty, many_runs, monkeypatch):
     monkeypatch.setattr(passages, "MANY_RUNS", many_runs)
