@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import TextSlice, kept_in_worker, mixed, text_slices, with_columns, words
+from .texts import TextSlice, kept_in_worker, mixed, text_slices, unused_name, with_columns, words
 
 K1, B = 1.2, 0.75
 LEAST_SCORE = 0.5  # of the score that an item gives itself
@@ -177,7 +177,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFr
     items = items.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates(["item_id", "text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // INDEX_BYTES + 1
-    names = [f"{name}_{i}" for i in range(blocks)]
+    names = [f"{unused_name(docs, name)}_{i}" for i in range(blocks)]
     found = docs.drop(name)
     spark = docs.sparkSession
     for i, block in enumerate(names):

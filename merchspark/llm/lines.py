@@ -58,26 +58,22 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     """
     found = boilerplate_lines(docs, site, min_sites)
     drops = (
-        docs.select(F.col("doc_id").alias("_doc"), F.explode(F.expr(f"array_distinct({_line_hashes('text')})")).alias("line"))
+        docs.select(F.col("doc_id").alias("doc"), F.explode(F.expr(f"array_distinct({_line_hashes('text')})")).alias("line"))
         .join(found, "line")
-        .where(~F.col("_doc").eqNullSafe(F.col("keeper")))
-        .groupBy(F.xxhash64("_doc").alias("_key"))
-        .agg(F.collect_set("line").alias("_drop"))
+        .where(~F.col("doc").eqNullSafe(F.col("keeper")))
+        .groupBy(F.xxhash64("doc").alias("key"))
+        .agg(F.collect_set("line").alias("drop"))
     )
-    kept = docs.drop("n_lines", "n_removed")
-    names = kept.columns
-    lines = F.split("text", "\n")
+    names = [n for n in docs.columns if n not in ("n_lines", "n_removed")]
+    # The columns of docs travel as one, so that none can clash with those used here.
+    rows = docs.select(F.struct(*names).alias("row"), F.xxhash64("doc_id").alias("key")).join(drops, "key", "left")
+    rows = rows.select("row", "drop", F.split("row.text", "\n").alias("lines"))
     clean = F.expr(
-        "if(_drop is null, text, array_join(filter(split(text, '\\n'), l -> trim(l) = '' "
-        "or not array_contains(_drop, xxhash64(trim(l)))), '\\n'))"
+        "if(drop is null, row.text, array_join(filter(lines, l -> trim(l) = '' or not array_contains(drop, xxhash64(trim(l)))), '\n'))"
     )
-    gone = F.expr(
-        "if(_drop is null, 0, size(filter(split(text, '\\n'), l -> trim(l) != '' "
-        "and array_contains(_drop, xxhash64(trim(l))))))"
-    )
-    return (
-        kept.withColumn("_key", F.xxhash64("doc_id"))
-        .join(drops, "_key", "left")
-        .withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(gone, F.lit(0)), "_text": clean})
-        .select(*[F.col("_text").alias("text") if n == "text" else F.col(n) for n in names], "n_lines", "n_removed")
+    gone = F.expr("if(drop is null, 0, size(filter(lines, l -> trim(l) != '' and array_contains(drop, xxhash64(trim(l))))))")
+    return rows.select(
+        *[clean.alias(n) if n == "text" else F.col("row")[n].alias(n) for n in names],
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(gone, F.lit(0)).alias("n_removed"),
     )

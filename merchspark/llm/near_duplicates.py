@@ -279,7 +279,8 @@ def group_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, size: int = WORDS) -> DataFrame:
     """Keeps one document of each group of near duplicates, and one of rows that repeat its id and text."""
-    kept = group_near_duplicates(docs, size).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
-    texts = docs.withColumn("_text", F.xxhash64("text"))
-    same = texts["doc_id"].eqNullSafe(kept["_id"]) & (texts["_text"] == kept["_text_id"])
-    return texts.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    kept = group_near_duplicates(docs, size).where("kept").select(F.col("doc_id").alias("id"), "text_id")
+    # The columns of docs travel as one, so that none can clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_text"))
+    same = rows["row_id"].eqNullSafe(kept["id"]) & (rows["row_text"] == kept["text_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["row_id", "row_text"]).select("row.*")

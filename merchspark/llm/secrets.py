@@ -15,57 +15,65 @@ OTHER_WORDS = "phone|tel|fax|isbn|card|order|invoice|version|sha|md5|commit|uuid
 # Letter groups that are frequent in words of many languages; random strings have few of them.
 WORD_PARTS = "the|ing|and|ion|ent|ter|ati|for|her|ver|sch|ein|che|ich|der|que|les|est|con|ado|men|ara|com|www|test|name|user|page|file|mail|data|example"
 TEST_PATHS = "test|example|sample|doc|readme|mock"
+# What separates values: spaces and the signs of quotes, lists, objects, and queries.  Assignments stay as words.
+BETWEEN = r"""[\s"'`,;<>(){}\[\]&|?]+"""
+ASSIGNMENT = r"=+|:(?!//)"
+MIN_ASSIGNED = 6  # characters of a value that a telling word is given
 # Formats that providers give their credentials, and ones that are never secret.
-KNOWN_SECRETS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{10,}|[0-9a-f]{16,64})$"
-KNOWN_OTHERS = r"^([0-9 ()+./:-]+|[^@]+@[^@]+|(https?://|www\.).*|[A-Za-z]+-?[0-9]{1,4})$"
+PROVIDERS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{10,})$"
+KNOWN_OTHERS = r"^([0-9 ()+./-]+|[^@]+@[^@]+|(https?://|www\.).*|[A-Za-z]+-?[0-9]{1,4})$"
+PLACEHOLDERS = r"(?i)^(true|false|null|none|required|optional|string|changeme|example.*|your.*|x+|\*+)$"
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "telling", "other", "assigned", "test_path"]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row for each word of at least ``MIN_CHARS`` characters with a digit, and the forest's features.
+    """One row for each value that could be a secret, with the forest's features.
 
-    Rows have ``doc_id``, ``finding`` (the word without quotes and what it is
-    assigned to), and ``place`` (the word's number in the text, from 0).  Null
-    and empty texts have none.  A null path counts as an empty one.
+    Texts are cut at spaces, quotes, commas, brackets, and the signs of
+    assignments and queries, so keys side by side in one line are values of
+    their own.  A value could be a secret if it has at least ``MIN_CHARS``
+    characters and a digit or a provider's format, or if a telling word is given it, as in
+    ``password=...``, and it has ``MIN_ASSIGNED``.
+
+    Rows have ``doc_id``, ``finding``, and ``place`` (its number among the text's
+    values and assignment signs, from 0).  Null and empty texts have none, long
+    ones are read whole, and repeated rows are found each time.  A null path
+    counts as an empty one.
     """
+    apart = F.regexp_replace(F.regexp_replace("text", BETWEEN, " "), ASSIGNMENT, " = ")
     words = docs.select(
         "doc_id",
         F.lower(F.coalesce(F.col(path).cast("string"), F.lit(""))).alias("path"),
-        F.expr(r"split(replace(replace(text, '\n', ' '), '\t', ' '), ' ')").alias("words"),
+        F.split(F.trim(apart), " +").alias("words"),
     )
+    given = f"i > 1 and words[i - 1] = '=' and lower(words[i - 2]) rlike '{TELLING_WORDS}' and length(w) >= {MIN_ASSIGNED}"
     rows = words.select(
         "doc_id",
         "path",
         F.explode(
             F.expr(
-                f"filter(transform(words, (w, i) -> if(length(w) >= {MIN_CHARS} and w rlike '[0-9]', struct(i as place, w as word, "
-                "concat_ws(' ', if(i > 1, words[i - 2], ''), if(i > 0, words[i - 1], '')) as before, "
+                f"filter(transform(words, (w, i) -> if((length(w) >= {MIN_CHARS} and w rlike '[0-9]|{PROVIDERS}') or ({given}), "
+                "struct(i as place, regexp_replace(w, '[.!:/]+$', '') as finding, "
+                "concat_ws(' ', slice(words, greatest(i - 2, 1), least(i, 3))) as before, "
                 "coalesce(get(words, i + 1), '') as after), null)), x -> x is not null)"
             )
         ).alias("x"),
     ).select("doc_id", "path", "x.*")
-    value = F.regexp_extract("word", r"""^["'(<]*(?:[A-Za-z_.-]{2,30}[=:]["']?)?(.*?)[^A-Za-z0-9=]*$""", 1)
-    lead = F.expr("left(word, greatest(locate(finding, word) - 1, 0))")
-    near = F.lower(F.concat_ws(" ", "before", "lead", "after"))
+    near = F.lower(F.concat_ws(" ", "before", "after"))
     runs = F.regexp_replace(F.regexp_replace(F.regexp_replace("finding", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    return (
-        rows.withColumn("finding", value)
-        .where(F.length("finding") >= MIN_CHARS)
-        .withColumn("lead", lead)
-        .select(
-            "doc_id",
-            "place",
-            "finding",
-            F.length("finding").cast("double").alias("length"),
-            (F.length(runs) / F.length("finding")).alias("transitions"),
-            _share("[0-9]").alias("digits"),
-            _share("[A-Z]").alias("capitals"),
-            _share(f"(?i){WORD_PARTS}").alias("coverage"),
-            near.rlike(TELLING_WORDS).cast("double").alias("telling"),
-            near.rlike(OTHER_WORDS).cast("double").alias("other"),
-            F.concat_ws(" ", "before", "lead").rlike(r"[=:]\W*$").cast("double").alias("assigned"),
-            F.col("path").rlike(TEST_PATHS).cast("double").alias("test_path"),
-        )
+    return rows.where(F.length("finding") >= MIN_ASSIGNED).select(
+        "doc_id",
+        "place",
+        "finding",
+        F.length("finding").cast("double").alias("length"),
+        (F.length(runs) / F.length("finding")).alias("transitions"),
+        _share("[0-9]").alias("digits"),
+        _share("[A-Z]").alias("capitals"),
+        _share(f"(?i){WORD_PARTS}").alias("coverage"),
+        near.rlike(TELLING_WORDS).cast("double").alias("telling"),
+        near.rlike(OTHER_WORDS).cast("double").alias("other"),
+        F.col("before").endswith("=").cast("double").alias("assigned"),
+        F.col("path").rlike(TEST_PATHS).cast("double").alias("test_path"),
     )
 
 
@@ -75,8 +83,18 @@ def _share(pattern: str) -> Column:
 
 
 def label_by_format(findings: DataFrame) -> DataFrame:
-    """Findings whose format alone says what they are, with ``label`` 1 for secrets and 0 for others."""
-    label = F.when(F.col("finding").rlike(KNOWN_OTHERS), 0.0).when(F.col("finding").rlike(KNOWN_SECRETS), 1.0)
+    """Findings whose format and neighbours say what they are, with ``label`` 1 for secrets and 0 for others.
+
+    Random digits and letters are a secret only where a telling word is given
+    them: next to words such as commit or md5 they are hashes that anyone may see.
+    """
+    told = (F.col("telling") == 1) & (F.col("assigned") == 1) & (F.col("other") == 0)
+    hashed = F.col("finding").rlike("^[0-9a-fA-F]{16,128}$") & (F.col("other") == 1) & (F.col("telling") == 0)
+    label = (
+        F.when(F.col("finding").rlike(PROVIDERS), 1.0)
+        .when(F.col("finding").rlike(KNOWN_OTHERS) | F.col("finding").rlike(PLACEHOLDERS) | hashed, 0.0)
+        .when(told, 1.0)
+    )
     return findings.withColumn("label", label).where("label is not null")
 
 

@@ -142,12 +142,20 @@ def with_columns(
     return kept.mapInArrow(run, schema)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes for no column of ``rows`` to begin so."""
+    while any(column.lower().startswith(name) for column in rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, rows: int) -> DataFrame:
     """Texts and labels (``text``, ``label``) of at most ``rows`` labelled documents.
 
     The documents with the smallest hashes of their keys are taken, so the
     sample is the same in every run.  Rows without a key, label, or text drop
-    out, and texts that begin or end alike count once.
+    out, and of texts that begin or end alike the one whose key has the smallest
+    hash stays.
     """
     chosen = (
         labels.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("label"))
@@ -156,11 +164,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, ro
         .limit(rows)
     )
     texts = docs.select(F.col(key).alias("_key"), F.col("text")).where("text is not null")
-    return (
-        texts.join(F.broadcast(chosen), "_key")
-        .dropDuplicates(["text"])
-        .withColumns({"_head": F.substring("text", 1, 60), "_tail": F.substring("text", -60, 60)})
-        .dropDuplicates(["_head"])
-        .dropDuplicates(["_tail"])
-        .select("text", "label")
-    )
+    found = texts.join(F.broadcast(chosen), "_key").select("text", "label", F.xxhash64("_key", "text").alias("_turn"))
+    for alike in (F.col("text"), F.substring("text", 1, 60), F.substring("text", -60, 60)):
+        first = F.min_by(F.struct("text", "label", "_turn"), F.struct("_turn", "label"))
+        found = found.groupBy(alike.alias("_alike")).agg(first.alias("one")).select("one.*")
+    return found.drop("_turn")

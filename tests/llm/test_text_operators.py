@@ -19,7 +19,7 @@ from merchspark.llm.neighbours import nearest_vectors
 from merchspark.llm.passages import remove_repeated_passages
 from merchspark.llm.piece_counts import SPACE, PieceCounter, count_pieces, read_pieces
 from merchspark.llm.quality import fit_quality, score_quality
-from merchspark.llm.secrets import find_candidates, find_secrets, fit_forest
+from merchspark.llm.secrets import find_candidates, find_secrets, fit_forest, label_by_format
 from merchspark.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, n_removed int, score double, leaks string, token_ids string"
@@ -212,6 +212,27 @@ def test_secrets_are_told_from_numbers(spark, empty):
     assert find_secrets(empty, None).count() == 0
 
 
+def test_keys_in_one_line_and_passwords_of_letters_are_found(spark):
+    # Credentials made up for this test.
+    dice = random.Random(3)
+
+    def code(signs: str, count: int) -> str:
+        return "".join(dice.choices(signs, k=count))
+
+    alphabet, hexadecimal = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "0123456789abcdef"
+    rows, secret = [], set()
+    for i in range(120):
+        one, two, three = "AKIA" + code(alphabet[:26], 16), "ghp_" + code(alphabet, 36), code(alphabet[:52], 12)
+        texts = [f'{{"id":"{one}","token":"{two}"}}', f"run with password={three} now", f"fixed in commit {code(hexadecimal, 40)} today",
+                 f"open https://site.example/a{i}/page?x={i}&y=2 or call 4929{i:010d}"]
+        rows += [(4 * i + k, t, "a") for k, t in enumerate(texts)]
+        secret |= {one, two, three}
+    rows.append((1000, "then password=CorrectHorseBatteryStaple, and user=somebody", "a"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = {r.finding for r in find_secrets(docs, fit_forest(label_by_format(find_candidates(docs)))).collect()}
+    assert found == secret | {"CorrectHorseBatteryStaple"}
+
+
 def test_classifiers_agree_with_held_out_labels(spark, data_root, docs):
     quality = queries.quality_scores(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
