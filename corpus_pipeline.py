@@ -14,18 +14,20 @@ from merchspark.llm.lines import remove_boilerplate
 from merchspark.llm.near_duplicates import drop_near_duplicates
 from merchspark.llm.quality import fit_quality, score_quality
 from merchspark.llm.queries import GOOD, tokenizer_file
+from merchspark.llm.texts import unused_name
 from merchspark.sources.staging import stage_result
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, "_quality").where(F.col("_quality") >= GOOD).drop("_quality")
+    score = unused_name(docs, "quality")
+    return score_quality(docs, model, score).where(F.col(score) >= GOOD).drop(score)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes boilerplate lines out of the texts; a document that held nothing else goes."""
-    clean = remove_boilerplate(docs).where("n_removed = 0 or length(trim(text)) > 0")
+    clean = remove_boilerplate(docs).where(r"n_removed = 0 or text rlike '\\S'")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -36,7 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_leaks").where("size(_leaks) = 0").drop("_leaks")
+    leaks = unused_name(docs, "leaks")
+    return find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
