@@ -27,3 +27,8 @@ def store_stock_variance(
 ) -> DataFrame:
     """Recorded store stock against what opening stock and all flows since then imply."""
     return reconciliation.store_stock_variance(RetailTables.at(spark, data_dir), start, end)
+
+
+def stock_receipt_age(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Stock on hand by how long it has been lying at its location."""
+    return reconciliation.stock_receipt_age(RetailTables.at(spark, data_dir), as_of)

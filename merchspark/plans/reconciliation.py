@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, RULES, STORE, Rules
 from ..functions.dates import in_period, valid_at
 from ..functions.measures import conform, sum_where
-from ..operators.stock import locations_of_type
+from ..operators.stock import locations_of_type, stock_position
 from ..sources.tables import RetailTables
 
 DOCUMENT = ["doc_no", "doc_line"]
@@ -97,3 +97,36 @@ def po_receipt_reconciliation(t: RetailTables, rules: Rules = RULES) -> DataFram
     return conform(
         compared, "po_id bigint, line_num int, booked_qty bigint, documented_qty bigint, other_item_qty bigint, status string"
     )
+
+
+def stock_receipt_age(t: RetailTables, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How long the stock of each location and item has been lying there, by the receipts it came from.
+
+    What is on hand is taken to be what came last, so each day's receipts count
+    as far as later ones leave stock open.  Units beyond all receipts have no date.
+    """
+    pair = ["store_id", "item_id"]
+    stock = stock_position(t.stock_interval, as_of).where("on_hand > 0").select(*pair, F.col("on_hand").alias("stock"))
+    days = (
+        t.stock_movement.where((F.col("doc_type") == "RCV") & (F.col("qty") > 0) & (F.col("doc_date") <= F.lit(as_of)))
+        .dropDuplicates(DOCUMENT)
+        .groupBy(*pair, "doc_date")
+        .agg(F.sum("qty").alias("qty"))
+    )
+    later = Window.partitionBy(*pair).orderBy(F.desc("doc_date")).rowsBetween(Window.unboundedPreceding, -1)
+    after = F.coalesce(F.sum("qty").over(later), F.lit(0))
+    held = days.withColumn("after", after).join(stock, pair).withColumn("units", F.least("qty", F.col("stock") - F.col("after"))).where("units > 0")
+    age = F.datediff(F.lit(as_of), "doc_date")
+    bands = {"units_0_90": age <= 90, "units_91_180": age.between(91, 180), "units_181_365": age.between(181, 365), "units_over_365": age > 365}
+    dated = held.groupBy(*pair).agg(*[sum_where(band, "units").alias(name) for name, band in bands.items()])
+    aged = (
+        stock.join(dated, pair, "left")
+        .fillna(0, list(bands))
+        .join(t.merch_item.select("item_id", "cost"), "item_id", "left")
+        .withColumns({"units_undated": F.expr(f"stock - ({' + '.join(bands)})"), "stock_value": F.col("stock") * F.col("cost")})
+    )
+    return conform(
+        aged,
+        "store_id bigint, item_id bigint, stock bigint, units_0_90 bigint, units_91_180 bigint, units_181_365 bigint, "
+        "units_over_365 bigint, units_undated bigint, stock_value decimal(38,2)",
+    )

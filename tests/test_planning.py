@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from merchspark.jobs.feeds import reservation_pickup_run, till_resend_run
 from merchspark.operators.intervals import total_on_dates
 from merchspark.plans.affinity import item_pair_affinity
+from merchspark.plans.growth import comparable_sales_growth
 from merchspark.plans.feeds import reservation_pickup_reconciliation, till_resend_load
 from merchspark.plans.planning import dc_stock_allocation, item_demand_forecast
 from merchspark.plans.pricing import map_price_breaches
 from merchspark.plans.protection import price_protection_claims
-from merchspark.plans.reconciliation import po_receipt_reconciliation, store_stock_variance
+from merchspark.plans.reconciliation import po_receipt_reconciliation, stock_receipt_age, store_stock_variance
 from merchspark.session import shared_folder
 from merchspark.sources.staging import stage_result, stages_removed
 from merchspark.sources.tables import RetailTables
@@ -196,6 +197,24 @@ def test_orders_and_receipts_are_compared_from_both_sides(spark):
                    6: (9, 9, 0, "match"), 7: (None, 1, 0, "no_order")}
 
 
+def test_stock_is_dated_by_its_last_receipts(spark):
+    def receipt(no, days, qty, item_id=1):
+        return dict(doc_no=no, doc_line=1, doc_type="RCV", doc_date=AS_OF - timedelta(days), store_id=1, item_id=item_id, qty=qty)
+    moves = [receipt(1, 400, 9), receipt(2, 365, 3), receipt(3, 181, 2), receipt(4, 90, 1), receipt(4, 90, 1), receipt(5, 90, 1), receipt(6, -1, 50),
+             receipt(7, 5, 50, 2), receipt(8, 91, 1, 3)]
+    held = [stock(1, 1, 8), stock(1, 2, 7), stock(1, 3, 4), stock(1, 4, -1)]
+    t = tables(spark, stock_interval=held, stock_movement=moves, merch_item=[item(1, cost=2), item(2, cost=None)])
+    got = {r["item_id"]: tuple(r.values())[2:] for r in rows_of(stock_receipt_age(t))}
+    assert got == {1: (8, 2, 0, 5, 1, 0, money(16)), 2: (7, 7, 0, 0, 0, 0, None), 3: (4, 0, 1, 0, 0, 3, None)}
+
+
+def test_each_level_of_the_chain_adds_up(spark, data_root):
+    rows = rows_of(comparable_sales_growth(RetailTables.at(spark, os.path.join(data_root, "sf0.01"))))
+    for measure in ("units", "units_last_year", "revenue", "revenue_last_year"):
+        totals = {level: sum(r[measure] for r in rows if r["level"] == level) for level in ("store_department", "store", "department", "chain")}
+        assert len(set(totals.values())) == 1 and totals["chain"] > 0
+
+
 def test_nothing_staged_is_left_after_a_run(spark):
     def staged_folders():
         root = f"{shared_folder(spark)}/stages".removeprefix("file:")
