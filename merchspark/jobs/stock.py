@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_AS_OF
 from ..functions.measures import conform
 from ..operators.stock import stock_position
-from ..plans import reconciliation
+from ..plans import reconciliation, stockouts
 from ..sources.tables import RetailTables
 
 
@@ -32,3 +32,8 @@ def store_stock_variance(
 def stock_receipt_age(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Stock on hand by how long it has been lying at its location."""
     return reconciliation.stock_receipt_age(RetailTables.at(spark, data_dir), as_of)
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Days of the trailing year without stock per store and item, and the sales they probably cost."""
+    return stockouts.stockout_lost_sales(RetailTables.at(spark, data_dir), as_of)

@@ -20,6 +20,7 @@ from merchspark.plans.planning import dc_stock_allocation, item_demand_forecast
 from merchspark.plans.pricing import map_price_breaches
 from merchspark.plans.protection import price_protection_claims
 from merchspark.plans.reconciliation import po_receipt_reconciliation, stock_receipt_age, store_stock_variance
+from merchspark.plans.stockouts import stockout_lost_sales
 from merchspark.session import shared_folder
 from merchspark.sources.staging import stage_result, stages_removed
 from merchspark.sources.tables import RetailTables
@@ -208,6 +209,16 @@ def test_stock_is_dated_by_its_last_receipts(spark):
     assert got == {1: (8, 2, 0, 5, 1, 0, money(16)), 2: (7, 7, 0, 0, 0, 0, None), 3: (4, 0, 1, 0, 0, 3, None)}
 
 
+def test_empty_days_lose_what_stocked_days_sell(spark):
+    held = [stock(1, 1, 3, date(2016, 5, 1), date(2016, 5, 10)), stock(1, 1, 0, date(2016, 5, 11), date(2016, 5, 15)),
+            stock(1, 1, 2, date(2016, 5, 20)), stock(1, 1, 9, date(2015, 1, 1), date(2015, 6, 7)), stock(1, 2, 5), stock(7100, 1, 0)]
+    lines = [sale(1, 1, 1, date(2016, 5, 2), 4), sale(1, 1, 1, date(2016, 5, 12), 7), sale(1, 1, 1, date(2016, 5, 17), 7), sale(2, 1, 1, AS_OF, 1, coup_amt=None)]
+    t = tables(spark, stock_interval=held, pos_line=lines, store_location=[store(1), dc(7100)])
+    got = rows_of(stockout_lost_sales(t))
+    assert got == [dict(store_id=1, item_id=1, stocked_days=29, out_days=5, stocked_units=5, stocked_revenue=money(5),
+                        lost_units=pytest.approx(25 / 29), lost_revenue=pytest.approx(25 / 29))]
+
+
 def test_each_level_of_the_chain_adds_up(spark, data_root):
     rows = rows_of(comparable_sales_growth(RetailTables.at(spark, os.path.join(data_root, "sf0.01"))))
     for measure in ("units", "units_last_year", "revenue", "revenue_last_year"):
