@@ -88,6 +88,11 @@ def vendor_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     return vendors.vendor_scorecard(_t(spark, data_dir), as_of)
 
 
+def advert_sales_lift(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales during each finished advert against those of as many days just before."""
+    return advertising.advert_sales_lift(_t(spark, data_dir), as_of)
+
+
 def price_protection_claims(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Money each vendor owes for cost cuts on stock held, over the trailing year."""
     return protection.price_protection_claims(_t(spark, data_dir), as_of)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, RULES, Rules
 from ..functions.dates import in_period, trailing_months
-from ..functions.measures import conform
+from ..functions.measures import conform, line_revenue, ratio_if_positive, sum_where
 from ..sources.tables import RetailTables
 
 MONEY_SUM = "decimal(28,2)"
@@ -122,3 +122,43 @@ def vendor_advertising_totals_as_written(
     total = sum((F.col(m) for m in MEASURES[1:]), F.col(MEASURES[0]))
     df = lines.groupBy("vendor_id").agg(F.sum(total).alias("ad_funds"))
     return conform(df, "vendor_id bigint, ad_funds decimal(28,2)")
+
+
+def advert_sales_lift(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
+    """Sales of the paying vendor's department during each finished advert, against as many days just before.
+
+    Till lines are summed by vendor, department, and day first.  Each advert
+    then looks up its own days, so lines and adverts never meet in pairs.
+    """
+    adverts = qualifying_agreements(t, as_of, rules).where(F.col("adv_edate") <= F.lit(as_of))
+    length = F.datediff("adv_edate", "adv_sdate") + 1
+    days = adverts.where("adv_edate >= adv_sdate").select(
+        "adv_id", "rtp_id", "vendor_id", "prod_dept_id", "adv_sdate",
+        F.explode(F.sequence(F.date_sub("adv_sdate", length), "adv_edate")).alias("bus_date"),
+    )
+    daily = (
+        t.pos_line.where((F.col("is_ovrng") == "N") & (F.col("bus_date") <= F.lit(as_of)))
+        .groupBy("item_id", "bus_date")
+        .agg(F.sum("qty_sold").alias("units"), F.sum(line_revenue()).alias("revenue"))
+        .join(t.merch_item.select("item_id", F.col("buy_vendor_id").alias("vendor_id"), "prod_dept_id"), "item_id")
+        .groupBy("vendor_id", "prod_dept_id", "bus_date")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    running = F.col("bus_date") >= F.col("adv_sdate")
+    sales = days.join(daily, ["vendor_id", "prod_dept_id", "bus_date"]).groupBy("adv_id", "rtp_id").agg(
+        *[sum_where(when, measure).alias(f"{kind}_{measure}") for kind, when in (("advert", running), ("prior", ~running)) for measure in ("units", "revenue")]
+    )
+    money = agreement_ad_money(adverts).select("adv_id", "rtp_id", F.col("ad_money").alias("ad_funds"))
+    measures = ["advert_units", "prior_units", "advert_revenue", "prior_revenue"]
+    lifted = (
+        adverts.select("adv_id", "rtp_id", "vendor_id", "prod_dept_id")
+        .join(sales, ["adv_id", "rtp_id"], "left")
+        .withColumns({m: _or_zero(F.col(m)) for m in measures})
+        .withColumn("lift", ratio_if_positive("advert_revenue", "prior_revenue"))
+        .join(money, ["adv_id", "rtp_id"])
+    )
+    return conform(
+        lifted,
+        "adv_id bigint, rtp_id bigint, vendor_id bigint, prod_dept_id int, advert_units bigint, prior_units bigint, "
+        "advert_revenue decimal(28,2), prior_revenue decimal(28,2), lift double, ad_funds decimal(28,2)",
+    )
