@@ -4,8 +4,11 @@ Two strings are alike as far as they share subsequences of three characters;
 each costs a factor for every character that it skips, so an insult with
 characters put in, left out, or set apart by spaces stays close to its plain
 form.  The Nyström method takes the kernel to a few landmark strings.  The
-machine learns on strings from sentences of labelled documents; a document is
-as toxic as its worst string.
+machine learns which strings the sentences of toxic documents have more often
+than those of clean ones.
+
+Some insults also come about by chance, so one alone proves little.  A document
+is as toxic as the run of its strings that has most insults for its length.
 
 The decision is linear in the kernel to the landmarks, and the kernel linear
 in its subsequences.  So the trained machine is one table with a weight for
@@ -30,6 +33,7 @@ CLEAN_STRINGS = 60_000  # clean strings among which it looks for hard ones
 LANDMARKS = 160
 GAP = 0.6
 SPAN = 6  # a subsequence reaches over this many characters at most
+LEVELS = np.array([0, 0.2, 0.4, 0.6, 0.8])  # distances from the machine's boundary that tell toxic strings apart
 FULL = 6  # a longer string counts no more characters than this in its norm
 
 _CLASSES = np.zeros(256, dtype=np.int32)
@@ -85,15 +89,46 @@ def _features(strings: list[str]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """A weight for every subsequence of three characters, and the bias."""
+    """A weight for every subsequence of three characters, the bias, and what strings say about a text."""
 
     weights: np.ndarray
     bias: float
+    evidence: np.ndarray  # of a string at each level for a toxic text
+    slope: float = 1.0
+    start: float = -1.0  # log odds of a text without evidence
 
     def score(self, part: TextSlice) -> np.ndarray:
-        """Scores from 0 to 1 of a slice's texts; 0.5 lies on the machine's boundary."""
+        """Scores from 0 to 1 of a slice's texts."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_run(part) + self.start, -30, 30)))
+
+    def level_counts(self, part: TextSlice) -> list[np.ndarray]:
+        """For each level, the number of strings in each text."""
+        levels, firsts = self.levels(part)
+        text = np.repeat(np.arange(part.size), np.diff(firsts))
+        size = len(LEVELS) + 1
+        return list(np.bincount(text * size + levels, minlength=part.size * size).reshape(-1, size).T.copy())
+
+    def worst_run(self, part: TextSlice) -> np.ndarray:
+        """The most evidence that a run of strings in each text adds up to, at least 0."""
+        levels, firsts = self.levels(part)
+        most = np.zeros(part.size)
+        if len(levels):
+            each = self.evidence[levels]
+            sums = np.cumsum(each)
+            sums -= np.repeat(np.arange(part.size), np.diff(firsts)) * (np.ptp(sums) + np.ptp(each) + 1)  # a text starts below those before
+            texts = np.flatnonzero(firsts[1:] > firsts[:-1])
+            most[texts] = np.maximum.reduceat(sums - np.minimum.accumulate(sums - each), firsts[texts])
+        return np.maximum(most, 0)
+
+    def levels(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """How toxic each string is, 0 for those on the clean side, and each text's first string."""
+        margins, firsts = self.margins(part)
+        return np.searchsorted(LEVELS, margins), firsts
+
+    def margins(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """How far each string lies on the toxic side, and each text's first string."""
         classes, number, firsts = _strings(part.data, part.bounds)
-        margins = np.full(part.size, -4.0)
+        margins = np.zeros(0)
         if len(number):
             count = number[-1] + 1
             sums = np.zeros(len(classes), dtype=np.float32)
@@ -106,18 +141,16 @@ class ToxicityModel:
                     sums[: -a - b] += found
             starts = np.searchsorted(number, np.arange(count))
             lengths = np.minimum(np.diff(np.append(starts, len(number))), FULL)
-            worst = np.add.reduceat(sums, starts) / _NORM[lengths] + self.bias
-            texts = np.flatnonzero(firsts[1:] > firsts[:-1])
-            margins[texts] = np.maximum.reduceat(worst, firsts[texts])
-        return 1 / (1 + np.exp(-4 * np.clip(margins, -10, 10)))
+            margins = np.add.reduceat(sums, starts) / _NORM[lengths] + self.bias
+        return margins, firsts
 
 
 def _telling_strings(toxic: list[set[str]], chance: float, strings: int) -> list[str]:
     """Strings that together are in nearly all toxic texts, from those that hardly occur in clean ones.
 
     Each next string is the one in most toxic texts that no earlier one is in.
-    A string that only comes with copies of one text therefore isn't taken,
-    nor is one that chance would put into as many texts, all of them toxic.
+    It must be in three such texts, so copies of one text add little, and in
+    more toxic texts than chance would put a string into, all of them toxic.
     Strings about as frequent as these follow at the end.
     """
     least = np.log(100 * max(strings, 1)) / np.log(1 / min(max(chance, 1e-3), 0.9))
@@ -126,7 +159,7 @@ def _telling_strings(toxic: list[set[str]], chance: float, strings: int) -> list
     while toxic:
         counts = Counter(s for text in toxic for s in text)
         best = max(counts, key=lambda s: (counts[s], len(s), s), default="")
-        if counts[best] < max(3, least):
+        if counts[best] < 3 or everywhere[best] < max(3, least):
             break
         found.append(best)
         toxic = [text for text in toxic if best not in text]
@@ -137,25 +170,52 @@ def _telling_strings(toxic: list[set[str]], chance: float, strings: int) -> list
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
-    """Trains on at most ``SAMPLE_ROWS`` labelled documents; without toxic ones nothing is toxic."""
-    sample = labelled_sample(docs, labels, label, key, SAMPLE_ROWS).withColumn(
-        "words", F.expr(r"filter(array_distinct(split(lower(text), '[^\\p{L}]+')), w -> length(w) between 4 and 24)")
-    )
+    """Trains on the sentences of at most ``SAMPLE_ROWS`` labelled documents; without toxic ones nothing is toxic."""
+    sample = labelled_sample(docs, labels, label, key, SAMPLE_ROWS).persist()
+    words = r"filter(array_distinct(split(lower({}), '[^\\p{{L}}]+')), w -> length(w) between 4 and 24)"
     with_openings = F.expr("array_distinct(flatten(transform(words, w -> array(w, left(w, 4), left(w, 5), left(w, 6)))))")
+    sentences = sample.select("label", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
     parts = (
-        sample.select("label", F.explode(with_openings).alias("part"))
+        sentences.withColumn("words", F.expr(words.format("sentence")))
+        .select("label", F.explode(with_openings).alias("part"))
         .groupBy("part")
         .agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
         .persist()
     )
     toxic_texts, texts = sample.agg(F.sum("label"), F.count("label")).first()
-    telling = {r.part for r in parts.where("bad >= 3 and bad > 20 * good").orderBy(F.desc("bad"), "part").limit(20_000).collect()}
-    seen = [{s for w in r.words for s in (w, w[:4], w[:5], w[:6]) if s in telling} for r in sample.where("label = 1").select("words").toLocalIterator()]
+    toxic_sentences, all_sentences = sentences.agg(F.sum("label"), F.count("label")).first()
+    usual = (toxic_sentences or 0) / max(all_sentences - (toxic_sentences or 0), 1)
+    telling = {r.part for r in parts.where((F.col("bad") >= 3) & (F.col("bad") > 20 * usual * F.col("good"))).select("part").toLocalIterator()}
+    toxic = sample.where("label = 1").select(F.expr(words.format("text")).alias("words"))
+    seen = [{s for w in r.words for s in (w, w[:4], w[:5], w[:6]) if s in telling} for r in toxic.toLocalIterator()]
     stems = _telling_strings(seen, (toxic_texts or 0) / max(texts, 1), parts.count())
     clean = [r.part for r in parts.where("good > 0 and bad <= good").orderBy(F.xxhash64("part")).limit(CLEAN_STRINGS).collect()]
     forms = [s for s in sorted(telling) if s.startswith(tuple(stems))] if stems else []
     parts.unpersist()
-    return _train(stems, forms[:STRINGS], clean)
+    model = _train(stems, forms[:STRINGS], clean)
+    if stems:
+        _weigh_strings(model, sample)
+    sample.unpersist()
+    return model
+
+
+def _weigh_strings(model: ToxicityModel, sample: DataFrame) -> None:
+    """Learns from labelled texts what strings of each level say, and how much evidence makes a text toxic."""
+    names = [f"level_{i}" for i in range(len(LEVELS) + 1)]
+    counted = with_columns(sample, model.level_counts, dict.fromkeys(names, "bigint")).groupBy("label").agg(*[F.sum(n).alias(n) for n in names])
+    shares = {r.label: np.array([r[n] + 0.5 for n in names]) for r in counted.collect()}
+    toxic, clean = shares[1.0], shares.get(0.0, np.ones(len(names)))
+    model.evidence = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
+    rows = np.array(with_columns(sample, lambda part: [model.worst_run(part)], {"evidence": "double"}).select("evidence", "label").collect())
+    points, wanted = np.column_stack([rows[:, 0], np.ones(len(rows))]), rows[:, 1]
+    line, ridge = np.array([1.0, -4.0]), np.diag([0.01, 0.01])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(points @ line, -30, 30)))
+        step = np.linalg.solve((points * (chance * (1 - chance))[:, None]).T @ points + ridge, points.T @ (wanted - chance) - ridge @ line)
+        line += np.clip(step, -1, 1)
+        if np.abs(step).max() < 1e-6:
+            break
+    model.slope, model.start = float(line[0]), float(line[1])
 
 
 def _train(stems: list[str], forms: list[str], clean: list[str]) -> ToxicityModel:
@@ -165,7 +225,7 @@ def _train(stems: list[str], forms: list[str], clean: list[str]) -> ToxicityMode
     the most toxic, until few are on the wrong side.
     """
     if not stems:
-        return ToxicityModel(np.zeros(1 << 15, np.float32), -1.0)
+        return ToxicityModel(np.zeros(1 << 15, np.float32), -1.0, np.zeros(len(LEVELS) + 1))
     toxic = list(dict.fromkeys(stems + forms))
     bounds = np.cumsum([0, *(len(s.encode()) for s in clean)])
     rows = TextSlice(pa.RecordBatch.from_arrays([pa.array(clean, pa.string())], ["s"]), np.frombuffer("".join(clean).encode(), np.uint8), bounds)
@@ -178,8 +238,8 @@ def _train(stems: list[str], forms: list[str], clean: list[str]) -> ToxicityMode
         strings = toxic + against
         points = np.concatenate([_features(strings[i : i + 256]) @ landmarks.T for i in range(0, len(strings), 256)]) @ to_space
         plane = _separate(np.column_stack([points, np.ones(len(strings))]), np.arange(len(strings)) < len(toxic))
-        model = ToxicityModel((landmarks.T @ (to_space @ plane[:-1])).astype(np.float32), float(plane[-1]))
-        scores = model.score(rows)
+        model = ToxicityModel((landmarks.T @ (to_space @ plane[:-1])).astype(np.float32), float(plane[-1]), np.zeros(len(LEVELS) + 1))
+        scores = model.margins(rows)[0]
         worst = np.argsort(-scores, kind="stable")[: STRINGS // 2]
         if not (scores[worst] > 0.3).any():
             break

@@ -239,7 +239,10 @@ def test_classifiers_agree_with_held_out_labels(spark, data_root, docs):
     right = quality.join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0]
     assert right > 0.95
     toxic = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
-    assert toxic.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("double"))).first()[0] > 0.9
+    langs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "lang")
+    shares = toxic.join(langs, "doc_id").groupBy("lang", "toxic").agg(F.avg("predicted").alias("flagged")).where("lang is not null")
+    for r in shares.collect():
+        assert r.flagged >= 0.75 if r.toxic else r.flagged <= 0.03, r
     none = labels.limit(0)
     assert score_quality(docs, fit_quality(docs, none)).where("quality_score = 0.5").count() == docs.count()
     assert score_toxicity(docs, fit_toxicity(docs, none)).where("toxicity >= 0.5").count() == 0
