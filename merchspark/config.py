@@ -63,6 +63,9 @@ class ReplenishmentRules:
     days: int = 28
     weeks: int = 4
     below: float = 4.0
+    # Items that may be ordered: their status, and how their availability begins.
+    order_status: str = "P"
+    orderable: str = "AVAILABLE"
 
 
 @dataclass(frozen=True)

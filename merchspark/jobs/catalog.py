@@ -54,6 +54,16 @@ def item_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.item_enrichment(_t(spark, data_dir))
 
 
+def item_fact_sheet(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Everything a buyer looks up about an item, on one line."""
+    return catalog.item_fact_sheet(_t(spark, data_dir), as_of)
+
+
+def item_fact_sheet_export(spark: SparkSession, data_dir: str, out_dir: str, as_of: date = DEFAULT_AS_OF) -> str:
+    """Writes the fact sheets as a delimited UTF-8 file sorted by item; codes keep their leading zeros."""
+    return export_delimited(catalog.item_fact_sheet(_t(spark, data_dir), as_of), out_dir, ["item_id"])
+
+
 def hierarchy_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose category keys do not resolve, or resolve elsewhere."""
     return catalog.hierarchy_orphan_items(_t(spark, data_dir))

@@ -54,3 +54,14 @@ def dc_stock_allocation(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 def item_demand_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2016, 5, 10)) -> DataFrame:
     """Expected store units of each item in each of the next four weeks."""
     return planning.item_demand_forecast(RetailTables.at(spark, data_dir), as_of)
+
+
+def purchase_order_proposals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What to order this week, so that every item is covered for four weeks."""
+    return planning.purchase_order_proposals(RetailTables.at(spark, data_dir), as_of)
+
+
+def purchase_order_proposals_export(spark: SparkSession, data_dir: str, out_dir: str, as_of: date = DEFAULT_AS_OF) -> str:
+    """Writes the proposals as delimited files, each vendor's in a folder ``vendor_id=<id>`` of its own."""
+    proposals = planning.purchase_order_proposals(RetailTables.at(spark, data_dir), as_of)
+    return export_delimited(proposals, out_dir, ["vendor_id", "item_id"], partition_by=["vendor_id"])

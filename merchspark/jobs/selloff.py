@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
-from ..plans import growth, selloff
+from ..plans import clusters, growth, selloff
 from ..sources.staging import stage_result, stages_removed
 from ..sources.tables import RetailTables
 
@@ -90,3 +90,8 @@ def store_department_sell_through(
 def comparable_sales_growth(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Four weeks of comparable stores' sales against the year before, from store and department up to the chain."""
     return growth.comparable_sales_growth(RetailTables.at(spark, data_dir), as_of)
+
+
+def store_clusters(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, k: int = 6) -> DataFrame:
+    """Comparable stores in ``k`` groups by what they sell."""
+    return clusters.store_clusters(RetailTables.at(spark, data_dir), as_of, k)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_AS_OF
 from ..functions.measures import conform
 from ..operators.stock import stock_position
-from ..plans import reconciliation, stockouts
+from ..plans import reconciliation, stock_history, stockouts
+from ..sources.sinks import write_table_state
 from ..sources.tables import RetailTables
 
 
@@ -37,3 +38,13 @@ def stock_receipt_age(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 def stockout_lost_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Days of the trailing year without stock per store and item, and the sales they probably cost."""
     return stockouts.stockout_lost_sales(RetailTables.at(spark, data_dir), as_of)
+
+
+def stock_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next state of the stock history, with one figure a day per location and item."""
+    return stock_history.stock_history_repair(RetailTables.at(spark, data_dir))
+
+
+def stock_history_repair_run(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Writes the repaired stock history to a new folder."""
+    return write_table_state(stock_history_repair(spark, data_dir), out_dir)

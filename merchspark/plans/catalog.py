@@ -1,12 +1,16 @@
-"""Item master views: enrichment of an uploaded item list, hierarchy checks, uploaded files."""
+"""Item master views: enrichment of an uploaded item list, fact sheets, hierarchy checks, uploaded files."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import RULES, Rules
-from ..functions.measures import conform
+from ..config import DC, DEFAULT_AS_OF, RULES, STORE, Rules
+from ..functions.dates import in_period, trailing_months
+from ..functions.measures import conform, line_revenue, sum_where
+from ..operators.stock import stock_rows_at
 from ..sources.tables import RetailTables
 from ..sources.uploads import (
     load_age_limits,
@@ -16,6 +20,7 @@ from ..sources.uploads import (
     parse_item_list,
     file_lines,
 )
+from .purchase_orders import units_on_order
 
 ENRICHMENT_SCHEMA = (
     "item_id bigint, title string, artist_lname string, artist_fname string, prod_code int, "
@@ -86,6 +91,52 @@ def item_enrichment(t: RetailTables, rules: Rules = RULES) -> DataFrame:
     return conform(df, ENRICHMENT_SCHEMA)
 
 
+FACT_SHEET_SCHEMA = (
+    "item_id bigint, title string, artist_lname string, artist_fname string, upc string, ean string, isbn string, "
+    "status string, availability string, returnable int, street_date date, cost decimal(18,2), vendor_name string, "
+    "prod_dept_descr string, prod_cat1_descr string, prod_cat2_descr string, qty_sold bigint, revenue decimal(28,2), "
+    "baskets bigint, store_stock bigint, dc_stock bigint, on_order bigint"
+)
+
+
+def item_fact_sheet(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
+    """Every item with its names, codes, categories and vendor, its trailing-year sales, its stock and open orders.
+
+    A basket is a transaction at a store, as stores number their transactions
+    themselves.  Figures without anything to count are 0, and names that are
+    not found are null.
+    """
+    sales = (
+        t.pos_line.where(in_period("bus_date", *trailing_months(as_of)) & (F.col("is_ovrng") == "N"))
+        .groupBy("item_id", "store_id", "pos_trans_id")
+        .agg(F.sum("qty_sold").alias("qty_sold"), F.sum(line_revenue()).alias("revenue"))
+        .groupBy("item_id")
+        .agg(F.sum("qty_sold").alias("qty_sold"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("baskets"))
+    )
+    stock = (
+        stock_rows_at(t.stock_interval, as_of)
+        .join(t.store_location.select("store_id", "loc_type"), "store_id")
+        .groupBy("item_id")
+        .agg(
+            sum_where(F.col("loc_type") == STORE, "on_hand").alias("store_stock"),
+            sum_where(F.col("loc_type") == DC, "on_hand").alias("dc_stock"),
+        )
+    )
+    categories = t.merch_hierarchy.select(
+        "prod_cat2_key", "prod_cat1_key", "prod_code", "prod_dept_descr", "prod_cat1_descr", "prod_cat2_descr"
+    )
+    vendors = t.merch_vendor.select(F.col("vendor_id").alias("buy_vendor_id"), F.col("name").alias("vendor_name"))
+    sheet = (
+        t.merch_item.join(categories, ["prod_cat2_key", "prod_cat1_key", "prod_code"], "left")
+        .join(vendors, "buy_vendor_id", "left")
+        .join(sales, "item_id", "left")
+        .join(stock, "item_id", "left")
+        .join(units_on_order(t, rules), "item_id", "left")
+        .fillna(0, ["qty_sold", "revenue", "baskets", "store_stock", "dc_stock", "on_order"])
+    )
+    return conform(sheet, FACT_SHEET_SCHEMA)
+
+
 def hierarchy_orphan_items(t: RetailTables) -> DataFrame:
     """Items whose category 2 is missing from the hierarchy or sits elsewhere in it."""
     h = t.merch_hierarchy.select(

@@ -16,6 +16,7 @@ from ..functions.measures import conform, ratio_or_zero, sum_where
 from ..operators.sales import merchandise_items
 from ..operators.stock import locations_of_type, stock_rows_at
 from ..sources.tables import RetailTables
+from .purchase_orders import units_on_order
 
 
 def dc_stock_allocation(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
@@ -90,3 +91,43 @@ def item_demand_forecast(t: RetailTables, as_of: date = date(2016, 5, 10), rules
         "item_id", F.explode(weeks).alias("week_start"), F.greatest(share * F.col("all_week"), F.lit(0.0)).alias("forecast_units")
     )
     return conform(expected, "item_id bigint, week_start date, forecast_units double")
+
+
+def purchase_order_proposals(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules = RULES) -> DataFrame:
+    """Units to order of each item, so that stock and open orders cover what sold in the last four weeks.
+
+    Only available merchandise on plain status is ordered, and nothing that a
+    no-reorder period holds back.  Stock below zero counts as none.
+    """
+    r = rules.replenishment
+    held_back = t.no_reorder_period.where(
+        (F.col("sdate") <= F.lit(as_of)) & (F.col("edate").isNull() | (F.col("edate") >= F.lit(as_of)))
+    )
+    items = (
+        merchandise_items(t.merch_item, rules.scope)
+        .where((F.col("status") == r.order_status) & F.col("availability").startswith(r.orderable))
+        .join(held_back, "item_id", "left_anti")
+        .select("item_id", F.col("buy_vendor_id").alias("vendor_id"), "cost")
+    )
+    sold = (
+        t.pos_line.where(
+            F.col("bus_date").between(F.lit(as_of - timedelta(days=r.days)), F.lit(as_of)) & (F.col("is_ovrng") == "N")
+        )
+        .groupBy("item_id")
+        .agg(F.sum("qty_sold").alias("wk4_pos"))
+        .where("wk4_pos > 0")
+    )
+    stock = stock_rows_at(t.stock_interval, as_of).groupBy("item_id").agg(F.greatest(F.sum("on_hand"), F.lit(0)).alias("stock"))
+    proposed = (
+        items.join(sold, "item_id")
+        .join(stock, "item_id", "left")
+        .join(units_on_order(t, rules), "item_id", "left")
+        .fillna(0, ["stock", "on_order"])
+        .withColumn("order_qty", F.col("wk4_pos") - F.col("stock") - F.col("on_order"))
+        .where("order_qty > 0")
+        .withColumn("order_value", F.col("order_qty") * F.col("cost"))
+    )
+    return conform(
+        proposed,
+        "item_id bigint, vendor_id bigint, wk4_pos bigint, stock bigint, on_order bigint, order_qty bigint, order_value decimal(38,2)",
+    )

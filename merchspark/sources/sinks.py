@@ -16,13 +16,16 @@ def export_delimited(
     order_by: list[str | Column],
     sep: str = "|",
     header: bool = True,
+    partition_by: list[str] | None = None,
 ) -> str:
     """Writes ``df`` sorted by ``order_by`` as delimited text under ``path``.
 
     The sort is a range-partitioned global sort, so part files read in name
-    order give the full sorted report.
+    order give the full sorted report.  Each value of the ``partition_by``
+    columns gets a folder of its own; ``order_by`` should begin with them.
     """
-    df.orderBy(*order_by).write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+    files = df.orderBy(*order_by).write.mode("errorifexists").option("sep", sep).option("header", header)
+    (files.partitionBy(*partition_by) if partition_by else files).csv(path)
     return path
 
 
