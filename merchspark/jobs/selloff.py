@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
 from ..plans import clusters, growth, selloff
+from ..plans.catalog import describe_items
 from ..sources.staging import stage_result, stages_removed
 from ..sources.tables import RetailTables
 
@@ -77,7 +78,8 @@ def weekly_selloff_reports(
     """Writes the top-ten and outlier reports as delimited files under ``out_dir``."""
     t = RetailTables.at(spark, data_dir)
     outliers = stage_result(selloff.weekly_selloff_outliers(t, as_of), "weekly_selloff_outliers")
-    return selloff.export_selloff_reports(outliers, selloff.top_ten_of(outliers), out_dir)
+    top_ten = selloff.top_ten_of(outliers)
+    return selloff.export_selloff_reports(describe_items(outliers, t), describe_items(top_ten, t), out_dir)
 
 
 def store_department_sell_through(

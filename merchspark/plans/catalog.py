@@ -91,6 +91,35 @@ def item_enrichment(t: RetailTables, rules: Rules = RULES) -> DataFrame:
     return conform(df, ENRICHMENT_SCHEMA)
 
 
+# What a written report says about an item, beside its own figures.
+DESCRIPTION = [
+    "title", "artist_lname", "artist_fname", "upc", "ean", "isbn", "status", "availability", "returnable", "street_date",
+    "cost", "buy_vendor_id", "grp_dept_descr", "prod_dept_descr", "prod_cat1_descr", "prod_cat2_descr",
+]
+
+
+def _items_with_categories(t: RetailTables) -> DataFrame:
+    categories = t.merch_hierarchy.select(
+        "prod_cat2_key", "prod_cat1_key", "prod_code", "grp_dept_descr", "prod_dept_descr", "prod_cat1_descr", "prod_cat2_descr"
+    )
+    return t.merch_item.join(categories, ["prod_cat2_key", "prod_cat1_key", "prod_code"], "left")
+
+
+def _with_vendor_name(rows: DataFrame, t: RetailTables, vendor: str) -> DataFrame:
+    return rows.join(t.merch_vendor.select(F.col("vendor_id").alias(vendor), F.col("name").alias("vendor_name")), vendor, "left")
+
+
+def describe_items(report: DataFrame, t: RetailTables, vendor: str = "buy_vendor_id") -> DataFrame:
+    """Adds names, codes, categories and vendor to the items of a report, for people to read.
+
+    Columns that the report has stay as they are.  ``vendor`` is the column
+    whose vendor is named.  Rows of unknown items stay, with nulls.
+    """
+    added = [name for name in DESCRIPTION if name not in report.columns]
+    described = report.join(_items_with_categories(t).select("item_id", *added), "item_id", "left")
+    return _with_vendor_name(described, t, vendor).select(*report.columns, *added, "vendor_name")
+
+
 FACT_SHEET_SCHEMA = (
     "item_id bigint, title string, artist_lname string, artist_fname string, upc string, ean string, isbn string, "
     "status string, availability string, returnable int, street_date date, cost decimal(18,2), vendor_name string, "
@@ -122,13 +151,8 @@ def item_fact_sheet(t: RetailTables, as_of: date = DEFAULT_AS_OF, rules: Rules =
             sum_where(F.col("loc_type") == DC, "on_hand").alias("dc_stock"),
         )
     )
-    categories = t.merch_hierarchy.select(
-        "prod_cat2_key", "prod_cat1_key", "prod_code", "prod_dept_descr", "prod_cat1_descr", "prod_cat2_descr"
-    )
-    vendors = t.merch_vendor.select(F.col("vendor_id").alias("buy_vendor_id"), F.col("name").alias("vendor_name"))
     sheet = (
-        t.merch_item.join(categories, ["prod_cat2_key", "prod_cat1_key", "prod_code"], "left")
-        .join(vendors, "buy_vendor_id", "left")
+        _with_vendor_name(_items_with_categories(t), t, "buy_vendor_id")
         .join(sales, "item_id", "left")
         .join(stock, "item_id", "left")
         .join(units_on_order(t, rules), "item_id", "left")

@@ -38,6 +38,8 @@ def test_selloff_reports_are_sorted_by_department_and_rank(spark, data_dir, tmp_
     keys = [(r[h.index("prod_dept_descr")], int(r[h.index("sales_rank")])) for r in rows]
     assert keys == sorted(keys)
     assert len(_lines(top)) == selloff.weekly_selloff_top_ten(spark, data_dir).count()
+    named = {"buy_vendor_id", "vendor_name", "status", "availability", "prod_cat1_descr", "prod_cat2_descr", "grp_dept_descr"}
+    assert named <= set(h) and named <= set(_header(top)) and len(set(h)) == len(h)
 
 
 def test_outstanding_po_run_writes_cancel_file_review_and_new_state(spark, data_dir, tmp_path):
@@ -48,6 +50,11 @@ def test_outstanding_po_run_writes_cancel_file_review_and_new_state(spark, data_
     assert cancel == sorted(cancel) and set(cancel) == expected and len(cancel) == len(expected)
     review = _lines(paths["review_report"])
     assert len(review) == purchase_orders.outstanding_po_report(spark, data_dir).count() > 0
+    h = _header(paths["review_report"])
+    names = {str(r.vendor_id): r.name.strip() for r in spark.read.parquet(os.path.join(data_dir, "merch_vendor.parquet")).collect()}
+    for row in review:
+        assert row[h.index("vendor_name")].strip() == names[row[h.index("vendor_id")]]
+    assert {"upc", "ean", "isbn", "artist_lname", "availability"} <= set(h)
     state = spark.read.parquet(paths["po_line"])
     assert state.count() == spark.read.parquet(os.path.join(data_dir, "po_line.parquet")).count()
     assert state.columns == SCHEMAS["po_line"].fieldNames()
