@@ -123,7 +123,7 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     numbered = texts.mapInArrow(_number_words, "lang string, words array<string>, times array<bigint>, places array<int>")
-    blocks = stage_result(numbered.withColumn("block", F.monotonically_increasing_id()), "word_places")
+    blocks = stage_result(numbered.withColumn("block", F.monotonically_increasing_id()), "word_places", rows_at_once=1)
 
     held = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "times")).alias("number", "one"))
     held = held.select("block", "lang", (F.col("number") + 1).alias("number"), F.col("one.words").alias("word"), F.col("one.times").alias("times"))

@@ -21,11 +21,19 @@ _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _BLOCKS: list[list[DataFrame]] = []
 
 
-def stage_result(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` under a fresh folder of ``spark.checkpoint.dir`` and returns it read back."""
+def stage_result(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
+    """Writes ``df`` under a fresh folder of ``spark.checkpoint.dir`` and returns it read back.
+
+    A task that writes or reads arrays holds a whole row group of them, which
+    Parquet closes after a hundred rows at the earliest.  For rows of megabytes,
+    ``rows_at_once`` says after how many rows to close it.
+    """
     spark = df.sparkSession
     folder = run_folder(spark, "stages")
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(f"{folder}/{name}")
     staged = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
     _FOLDERS[staged] = folder
     for block in _BLOCKS[-1:]:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from merchspark.llm.collocations import collocations
 
@@ -68,3 +71,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_no_texts_have_no_collocations(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_tasks_hold_the_words_of_one_block_at_a_time(spark):
+    docs = spark.createDataFrame([(lang, "one two three") for lang in "abcdef"], "lang string, text string").coalesce(1)
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in collocations(docs).inputFiles() if "/word_places/" in f]
+    assert sum(f.num_rows for f in files) == 6
+    assert all(f.row_group(i).num_rows == 1 for f in files for i in range(f.num_row_groups))
