@@ -120,14 +120,19 @@ def item_store_reach_approx(
 ) -> DataFrame:
     """Approximate distinct selling stores per item over the trailing year (HyperLogLog++).
 
-    The sketch is merged map-side, so even an item sold everywhere costs one
-    fixed-size sketch per task (about 3 KB at a 2% relative error, whose
-    estimates stay within 5% of the exact count for well over 95% of items).
+    A sketch takes about 3 KB at a 2% relative error, whose estimates stay
+    within 5% of the exact count for well over 95% of items.  Lines are first
+    reduced to distinct pairs of item and store, so an item sold everywhere
+    has no more rows than there are stores.  The window then goes through the
+    pairs item by item, so a task holds one sketch and not one for each item.
     """
     after, through = trailing_months(as_of, 12)
+    sold = t.pos_line.filter(in_period("bus_date", after, through) & (F.col("is_ovrng") == "N"))
+    stores = F.approx_count_distinct("store_id", relative_error).over(Window.partitionBy("item_id"))
     df = (
-        t.pos_line.filter(in_period("bus_date", after, through) & (F.col("is_ovrng") == "N"))
-        .groupBy("item_id")
-        .agg(F.greatest(F.approx_count_distinct("store_id", relative_error), F.lit(1)).alias("stores_approx"))
+        sold.select("item_id", "store_id")
+        .distinct()
+        .select("item_id", F.greatest(stores, F.lit(1)).alias("stores_approx"))
+        .distinct()
     )
     return conform(df, "item_id bigint, stores_approx bigint")

@@ -19,6 +19,7 @@ from merchspark.plans.feeds import reservation_pickup_reconciliation, till_resen
 from merchspark.plans.planning import dc_stock_allocation, item_demand_forecast
 from merchspark.plans.pricing import map_price_breaches
 from merchspark.plans.protection import price_protection_claims
+from merchspark.plans.quality import item_store_reach_approx
 from merchspark.plans.reconciliation import po_receipt_reconciliation, stock_receipt_age, store_stock_variance
 from merchspark.plans.stockouts import stockout_lost_sales
 from merchspark.session import shared_folder
@@ -246,3 +247,12 @@ def test_jobs_run_on_tables_of_a_database(spark, scratch):
     frame(spark, "merch_item", [item(1)]).write.saveAsTable("retail_test.merch_item")
     got = rows_of(map_price_breaches(RetailTables.in_database(spark, "retail_test")))
     assert [(r["item_id"], r["title"], r["shortfall"]) for r in got] == [(1, "TITLE 1", money(4))]
+
+
+def test_store_reach_keeps_one_sketch_at_a_time(spark):
+    lines = [sale(t, s, i) for t in (1, 2) for i in (1, 2, 3) for s in range(1, i + 1)]
+    reach = item_store_reach_approx(tables(spark, pos_line=lines))
+    assert {(r["item_id"], r["stores_approx"]) for r in rows_of(reach)} == {(1, 1), (2, 2), (3, 3)}
+    steps = reach._jdf.queryExecution().sparkPlan().toString().splitlines()
+    # An aggregation would keep the sketches of all its items in memory.
+    assert [step.strip(" :+-").split(" ")[0] for step in steps if "approx_count_distinct(" in step] == ["Window"]
