stockout_lost_sales: look till lines up in the stock history

Symptom: The query shuffled 131 MB for 0.07 GB of tables.
Evidence: All till lines joined the stock steps in one day-by-day history, so they were dealt out twice: 67 MB by store, item and day, then 64 MB by store and item. Most belong to items that never ran out.
Fix: The history is made of stock rows alone. Till lines are sent once and joined to the days with stock of items that ran out, by store, item and quarter, so that a busy item's lines are shared out over tasks. sum_where can also sum over a window.
Effect: at 1 GB of input CPU 464 -> 417 s, shuffle 1.34 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 277 MB; at 6 GB of input CPU 1740 -> 1240 s, shuffle 8.13 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 420 MB; with hot keys, at 1 GB of input CPU 491 -> 369 s, shuffle 1.21 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 277 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -27,9 +27,10 @@ def line_margin() -> Column:
     return F.col("net_sales_amt") + F.col("coup_amt") - F.col("net_cost")
 
 
-def sum_where(cond: Column, value: Column | str) -> Column:
-    """Sum of ``value`` over rows meeting ``cond``; 0 when none do."""
-    return F.coalesce(F.sum(F.when(cond, col(value))), F.lit(0))
+def sum_where(cond: Column, value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum of ``value`` over rows meeting ``cond``, of a group or a ``window``; 0 when none do."""
+    total = F.sum(F.when(cond, col(value)))
+    return F.coalesce(total if window is None else total.over(window), F.lit(0))
 
 
 def ratio_or_zero(num: Column | str, den: Column | str) -> Column:

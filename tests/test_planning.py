@@ -220,6 +220,42 @@ def test_empty_days_lose_what_stocked_days_sell(spark):
                         lost_units=pytest.approx(25 / 29), lost_revenue=pytest.approx(25 / 29))]
 
 
+def _lost_sales_by_day(held: list[dict], lines: list[dict]) -> dict:
+    """Stocked and empty days, units and revenue of each store and item, counted day by day."""
+    found = {}
+    for n in range(366):
+        day = AS_OF - timedelta(days=n)
+        for store_id, item_id in {(r["store_id"], r["item_id"]) for r in held}:
+            key = dict(store_id=store_id, item_id=item_id)
+            rows = [r for r in held if key.items() <= r.items() and r["inv_end_date"] and r["inv_start_date"] <= day <= r["inv_end_date"]]
+            stock_there = sum(r["on_hand"] or 0 for r in rows)
+            sums = found.setdefault((store_id, item_id), [0, 0, 0, 0])
+            if stock_there > 0:
+                sold = [r for r in lines if (key | dict(bus_date=day)).items() <= r.items()]
+                sums[0] += 1
+                sums[2] += sum(r["qty_sold"] for r in sold)
+                sums[3] += sum(r["net_sales_amt"] + r["coup_amt"] for r in sold if r["coup_amt"] is not None)
+            elif rows:
+                sums[1] += 1
+    return {key: tuple(sums) for key, sums in found.items() if sums[1] > 0 and sums[2] > 0}
+
+
+def test_lost_sales_match_a_count_day_by_day(spark):
+    dice, held, lines = random.Random(8), [], []
+    for _ in range(120):
+        start = AS_OF - timedelta(days=dice.randint(-5, 420))
+        end = dice.choice([FOREVER, None, *[start + timedelta(days=dice.randint(-2, 130))] * 6])
+        held.append(stock(dice.randint(1, 3), dice.choice([None, *range(1, 6)]), dice.choice([None, -1, 0, 0, 0, 2]), start, end))
+    for n in range(900):
+        lines.append(sale(n, dice.choice([None, 1, 2, 3, 4]), dice.choice([None, *range(1, 7)]), AS_OF - timedelta(days=dice.randint(-3, 370)),
+                          dice.randint(-1, 3), coup_amt=dice.choice([None, 0, -1])))
+    held, lines = held + held[:9], lines + lines[:30]
+    got = rows_of(stockout_lost_sales(tables(spark, stock_interval=held, pos_line=lines, store_location=[store(1), store(2), store(3)])))
+    want = _lost_sales_by_day(held, lines)
+    assert {(r["store_id"], r["item_id"]): tuple(r.values())[2:6] for r in got} == want and len(got) == len(want) > 5
+    assert any(item_id is None for _, item_id in want)
+
+
 def test_each_level_of_the_chain_adds_up(spark, data_root):
     rows = rows_of(comparable_sales_growth(RetailTables.at(spark, os.path.join(data_root, "sf0.01"))))
     for measure in ("units", "units_last_year", "revenue", "revenue_last_year"):

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from merchspark.jobs import baskets, catalog, purchase_orders, reorder, replenishment, selloff, vendors
+from merchspark.jobs import baskets, catalog, purchase_orders, reorder, replenishment, selloff, stock, vendors
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
@@ -65,6 +65,18 @@ def test_items_are_filtered_before_the_facts_are_summed(spark, data_root, job):
     assert any(found)
 
 
+def test_till_lines_stay_out_of_the_stock_history(spark, data_root):
+    plan = stock.stockout_lost_sales(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above: list[str] = []  # the operators that a line's rows go on to
+    for line in plan:
+        above = [a for a in above if depth(a) < depth(line)] + [line]
+        if "Relation" in line and "bus_date" in line:
+            break
+    # Ordered by day with the stock rows, every till line would be dealt out twice.
+    assert "bus_date" in above[-1] and not [a for a in above if "Window" in a]
+
+
 def test_week_filter_reaches_the_till_line_scan(spark, data_root):
     text = plan_text(selloff.item_sales_summary(spark, os.path.join(data_root, "sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "bus_date" in line]
